@@ -30,6 +30,12 @@ def lap_seconds(ms: str | Column = "lap_ms") -> Column:
     return (_col(ms).cast("double") / F.lit(1000.0)).cast("double")
 
 
+def mean_seconds(ms: str | Column) -> Column:
+    """Mean of millisecond values in seconds, from the exact integer sum."""
+    x = _col(ms)
+    return (F.sum(x).cast("double") / F.count(x) / F.lit(1000.0)).cast("double")
+
+
 def tidy_code(code: str | Column = "driver") -> Column:
     """Driver codes compare after trimming and upper-casing."""
     return F.upper(F.trim(_col(code)))

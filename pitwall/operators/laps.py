@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import lap_seconds, sample_std_or_zero
+from pitwall.functions.columns import lap_seconds, mean_seconds, sample_std_or_zero
 from pitwall.sources.tables import DK, EK, SK
 
 
@@ -29,7 +29,7 @@ def session_lap_stats(laps: DataFrame) -> DataFrame:
     """
     t = timed_laps(laps).withColumn("_sec", lap_seconds("lap_ms"))
     return t.groupBy(*SK, "driver").agg(
-        F.avg("_sec").alias("avg_lap_sec"),
+        mean_seconds("lap_ms").alias("avg_lap_sec"),
         sample_std_or_zero("_sec").alias("std_lap_sec"),
         F.min("_sec").alias("best_lap_sec"),
         F.count(F.lit(1)).alias("timed_laps"),
@@ -53,7 +53,7 @@ def qualifying_lap_features(laps: DataFrame, session: str = "Q") -> DataFrame:
     timed = F.col("lap_ms").isNotNull()
     sec = F.when(timed, lap_seconds("lap_ms"))
     per_driver = q.groupBy(*DK).agg(
-        F.avg(sec).alias("q_avg_lap_time"),
+        mean_seconds(F.when(timed, F.col("lap_ms"))).alias("q_avg_lap_time"),
         F.when(F.count(sec) == 1, F.lit(0.0)).otherwise(F.stddev_samp(sec)).alias("q_std_lap_time"),
         F.min(sec).alias("q_best_lap_time"),
         F.count(sec).alias("q_lap_count"),

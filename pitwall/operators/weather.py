@@ -7,14 +7,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import lap_seconds
+from pitwall.functions.columns import lap_seconds, mean_seconds
 from pitwall.operators.fill import first_non_null, forward_fill
 from pitwall.sources.tables import SK
 
 WEATHER_FILL_COLUMNS = ["track_temp", "rainfall", "wind_speed", "wind_direction"]
 
-# Feed order of joined lap-weather rows inside a session (driver leads it).
-_ORDER_AFTER_DRIVER = ["lap_number", "time_ms", "_lap_received_at", "_sample_received_at", "_sample_track_temp"]
+# Feed order of joined lap-weather rows inside a session (driver leads it):
+# lap number, time, lap arrival, sample arrival and track temperature, then
+# the other sample measures and lap times so that rows never tie.
+_ORDER_AFTER_DRIVER = [
+    "lap_number",
+    "time_ms",
+    "_lap_received_at",
+    "_sample_received_at",
+    "_sample_track_temp",
+    "_sample_air_temp",
+    "_sample_humidity",
+    "_sample_pressure",
+    "_sample_rainfall",
+    "_sample_wind_speed",
+    "_sample_wind_direction",
+    "lap_ms",
+    "pit_out_ms",
+]
 
 
 def exact_time_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
@@ -38,6 +54,12 @@ def exact_time_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
         "time_ms",
         F.col("received_at").alias("_sample_received_at"),
         F.col("track_temp").alias("_sample_track_temp"),
+        F.col("air_temp").alias("_sample_air_temp"),
+        F.col("humidity").alias("_sample_humidity"),
+        F.col("pressure").alias("_sample_pressure"),
+        F.col("rainfall").alias("_sample_rainfall"),
+        F.col("wind_speed").alias("_sample_wind_speed"),
+        F.col("wind_direction").alias("_sample_wind_direction"),
         *WEATHER_FILL_COLUMNS,
     )
     return lap_cols.join(samples, SK + ["time_ms"], "left")
@@ -112,7 +134,7 @@ def lap_weather_summary(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """
     rows = weather_fill_both_ways_rows(laps, weather).withColumn("_sec", lap_seconds("lap_ms"))
     agg = rows.groupBy(*SK, "driver").agg(
-        F.avg("_sec").alias("avg_lap_time"),
+        mean_seconds("lap_ms").alias("avg_lap_time"),
         F.stddev_samp("_sec").alias("std_lap_time"),
         F.count("pit_out_ms").alias("pit_count"),
         F.avg("track_temp").alias("avg_track_temp"),
@@ -134,7 +156,8 @@ def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_0
 
     Among samples with ``time_ms`` at or before the lap's, the greatest time
     wins; ties go to the later arrival, then the larger track temperature
-    (nulls first).  The whole sample is taken as is.  Laps with a null time or
+    (nulls first), then the other measures (nulls first) so two sensors'
+    samples never tie.  The whole sample is taken as is.  Laps with a null time or
     no earlier sample get null sample columns.
 
     Laps and samples are unioned and the latest sample is carried forward in
@@ -155,6 +178,7 @@ def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_0
         F.lit(0).alias("_kind"),
         F.col("received_at").alias("_s_recv"),
         F.col("track_temp").alias("_s_temp"),
+        F.struct("air_temp", "humidity", "pressure", "rainfall", "wind_speed", "wind_direction").alias("_s_rest"),
         sample.alias("_sample"),
         F.lit(None).cast("string").alias("driver"),
         F.lit(None).cast("int").alias("lap_number"),
@@ -167,6 +191,7 @@ def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_0
         F.lit(1).alias("_kind"),
         F.lit(None).cast("timestamp").alias("_s_recv"),
         F.lit(None).cast("double").alias("_s_temp"),
+        F.lit(None).cast(samples.schema["_s_rest"].dataType).alias("_s_rest"),
         F.lit(None).cast(samples.schema["_sample"].dataType).alias("_sample"),
         "driver",
         "lap_number",
@@ -178,7 +203,7 @@ def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_0
         ["_sample"],
         partition_by=SK,
         sub_group=["_bucket"],
-        order_by=["_t", "_kind", "_s_recv", "_s_temp"],
+        order_by=["_t", "_kind", "_s_recv", "_s_temp", "_s_rest"],
     )
     attached = filled.where(F.col("_kind") == 1).select(
         *SK,
