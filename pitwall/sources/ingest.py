@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitwall.sources.tables import SCHEMAS, SESSION_CODES, SK, read_raw
@@ -60,7 +61,7 @@ def ingest_table(spark: SparkSession, landed_root: str, store_root: str, name: s
     new_valid = valid if stored is None else _null_safe_anti(valid, stored.select(*SK).distinct())
     new_valid.write.mode("append").partitionBy("season").parquet(store_path)
 
-    qschema = SCHEMAS[name].add("table_name", "string")
+    qschema = T.StructType(SCHEMAS[name].fields + [T.StructField("table_name", T.StringType())])
     quarantined = _read_stored(spark, quarantine_path, name)
     invalid = landed.where(~F.col("_valid")).drop("_valid").withColumn("table_name", F.lit(name))
     if quarantined is not None:

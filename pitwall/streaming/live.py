@@ -79,7 +79,7 @@ def append_new_rows(store_path: str, name: str):
             prune = F.col("season").isin(*known) if known else F.lit(False)
             if None in seasons:
                 prune = prune | F.col("season").isNull()
-            new = new.subtract(stored.where(prune))
+            new = new.subtract(stored.where(prune).select(*new.columns))
         new.write.mode("append").partitionBy("season").parquet(store_path)
 
     return process
