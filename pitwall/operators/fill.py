@@ -36,16 +36,23 @@ def forward_fill(
     partition_by: Sequence[str],
     sub_group: Sequence[str],
     order_by: Sequence[str],
+    backfill: bool = False,
 ) -> DataFrame:
     """Replace nulls in ``cols`` by the last non-null value on an earlier row.
 
     Rows are ordered within ``partition_by`` by ``sub_group`` columns first,
     then ``order_by``, all ascending with nulls first (struct ordering).
-    Leading nulls of a partition stay null.
+    Leading nulls of a partition stay null, unless ``backfill`` is set: then
+    they take the partition's first non-null value (a forward-then-backward
+    fill).
+
+    Only the running window shuffles the rows (by partition and sub-group);
+    the sub-group summary is an aggregate over the window's own output, which
+    is already partitioned by that key, and the carry table has one row per
+    sub-group.
     """
     part = list(partition_by)
     grp = part + list(sub_group)
-    order = list(sub_group) + list(order_by)
     within = (
         Window.partitionBy(*grp)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
@@ -54,37 +61,26 @@ def forward_fill(
     filled = df.select(
         "*", *[F.last(c, ignorenulls=True).over(within).alias(f"_ff_{c}") for c in cols]
     )
-    # Last non-null value of each sub-group: max_by skips rows whose ordering is null.
-    key = _order_struct(order)
-    last_in_group = df.groupBy(*grp).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_gl_{c}") for c in cols]
-    )
-    across = (
-        Window.partitionBy(*part)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in sub_group])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = last_in_group.select(
-        *grp, *[F.last(f"_gl_{c}", ignorenulls=True).over(across).alias(f"_ci_{c}") for c in cols]
-    )
+    key = _order_struct(order_by)
+    # The running value on a sub-group's last row is its last non-null value.
+    summary = [F.max_by(F.col(f"_ff_{c}"), key).alias(f"_gl_{c}") for c in cols]
+    if backfill:
+        summary += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_gf_{c}") for c in cols]
+    per_group = filled.groupBy(*grp).agg(*summary)
+    order_groups = [F.col(c).asc_nulls_first() for c in sub_group]
+    before = Window.partitionBy(*part).orderBy(*order_groups).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.last(f"_gl_{c}", ignorenulls=True).over(before).alias(f"_ci_{c}") for c in cols]
+    if backfill:
+        whole = Window.partitionBy(*part).orderBy(*order_groups).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+        carry_cols += [F.first(f"_gf_{c}", ignorenulls=True).over(whole).alias(f"_bf_{c}") for c in cols]
+    carry = per_group.select(*grp, *carry_cols)
     out = filled.join(carry, grp, "left")
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(f"_ff_{c}"), F.col(f"_ci_{c}")))
-    return out.drop(*[f"_ff_{c}" for c in cols], *[f"_ci_{c}" for c in cols])
-
-
-def first_non_null(
-    df: DataFrame,
-    cols: Sequence[str],
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-) -> DataFrame:
-    """First non-null value of each column per partition, in ascending order.
-
-    A grouped ``min_by`` with partial aggregation; used to fill the leading
-    nulls left by a forward fill (the backward half of a two-way fill).
-    """
-    key = _order_struct(order_by)
-    return df.groupBy(*partition_by).agg(
-        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_fn_{c}") for c in cols]
-    )
+        parts = [F.col(f"_ff_{c}"), F.col(f"_ci_{c}")]
+        if backfill:
+            parts.append(F.col(f"_bf_{c}"))
+        out = out.withColumn(c, F.coalesce(*parts))
+    helpers = [f"_{p}_{c}" for c in cols for p in (["ff", "ci", "bf"] if backfill else ["ff", "ci"])]
+    return out.drop(*helpers)

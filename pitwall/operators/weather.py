@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_seconds, mean_seconds
-from pitwall.operators.fill import first_non_null, forward_fill
+from pitwall.operators.fill import forward_fill
 from pitwall.sources.tables import SK
 
 WEATHER_FILL_COLUMNS = ["track_temp", "rainfall", "wind_speed", "wind_direction"]
@@ -65,24 +65,17 @@ def exact_time_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return lap_cols.join(samples, SK + ["time_ms"], "left")
 
 
-def _fill_forward_in_feed_order(rows: DataFrame) -> DataFrame:
+def _fill_in_feed_order(rows: DataFrame, both_ways: bool = False) -> DataFrame:
     return forward_fill(
         rows,
         WEATHER_FILL_COLUMNS,
         partition_by=SK,
         sub_group=["driver"],
         order_by=_ORDER_AFTER_DRIVER,
+        backfill=both_ways,
     )
 
 
-def _fill_backward_leading(rows: DataFrame) -> DataFrame:
-    first = first_non_null(rows, WEATHER_FILL_COLUMNS, SK, ["driver"] + _ORDER_AFTER_DRIVER)
-    out = rows.join(first, SK, "left")
-    for c in WEATHER_FILL_COLUMNS:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_fn_{c}")))
-    return out.drop(*[f"_fn_{c}" for c in WEATHER_FILL_COLUMNS])
-
-
 def _session_laps_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         *SK,
@@ -96,7 +89,7 @@ def _session_laps_columns(rows: DataFrame) -> DataFrame:
 
 def session_laps_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """:func:`session_laps` with its feed-order columns still attached."""
-    return _fill_forward_in_feed_order(exact_time_rows(laps, weather))
+    return _fill_in_feed_order(exact_time_rows(laps, weather))
 
 
 def session_laps(laps: DataFrame, weather: DataFrame) -> DataFrame:
@@ -112,7 +105,7 @@ def session_laps(laps: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def weather_fill_both_ways_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    return _fill_backward_leading(session_laps_rows(laps, weather))
+    return _fill_in_feed_order(exact_time_rows(laps, weather), both_ways=True)
 
 
 def weather_fill_both_ways(laps: DataFrame, weather: DataFrame) -> DataFrame:
