@@ -60,3 +60,32 @@ def sample_std_or_zero(c: str | Column) -> Column:
 def exact_median(c: str | Column) -> Column:
     """Exact median of the non-null values (mean of the middle two for an even count)."""
     return F.median(_col(c)).cast("double")
+
+
+# A decimal numeral, optionally signed, with an optional fraction.
+_DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def coerce_numeric(c: str | Column) -> Column:
+    """Text to double; anything that is not a plain decimal numeral is null.
+
+    Guards against lenient parsing ('NaN', '1d', 'Infinity' all become null).
+    """
+    t = F.trim(_col(c).cast("string"))
+    return F.when(t.rlike(_DECIMAL_NUMERAL), t.try_cast("double"))
+
+
+def duration_seconds(c: str | Column) -> Column:
+    """A day-time interval or a millisecond count as fractional seconds."""
+    x = _col(c)
+    return x.cast("decimal(18,6)").cast("double")
+
+
+def event_day(c: str | Column) -> Column:
+    """A date, timestamp or date text reduced to its calendar date."""
+    return F.to_date(_col(c))
+
+
+def position_error(predicted: str | Column = "predicted_position", actual: str | Column = "actual_position") -> Column:
+    """Predicted minus actual position; positive means the driver beat the forecast."""
+    return (_col(predicted) - _col(actual)).cast("int")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import position_error
 from pitwall.sources.tables import DK, EK, SK
 
 
@@ -214,7 +215,7 @@ def compare_with_actual(predicted: DataFrame, current: DataFrame) -> DataFrame:
     """
     actual = race_positions(current).withColumnRenamed("position", "actual_position")
     joined = predicted.select(*DK, "predicted_position").join(actual, DK, "inner")
-    err = (F.col("predicted_position") - F.col("actual_position")).cast("int")
+    err = position_error()
     return (
         joined.withColumn("error", err)
         .withColumn("event_mae", F.avg(F.abs(F.col("error")).cast("double")).over(Window.partitionBy(*EK)))
@@ -222,6 +223,18 @@ def compare_with_actual(predicted: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, cols, order, n: int = 5) -> DataFrame:
+    """First ``n`` rows of chosen columns in a given order (a bounded top-n)."""
+    return df.orderBy(*order).limit(n).select(*cols)
+
+
+def union_datasets(frames) -> DataFrame:
+    """Stacks datasets by column name, keeping duplicates; missing columns are null."""
+    from functools import reduce
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def finishing_order(df: DataFrame, position_col: str = "predicted_position") -> DataFrame:
     """Sorts rows by event key, then the given position column."""
     return df.orderBy(*EK, position_col)

@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from pitwall.sources.tables import DK, EK
 
 
+def feature_columns(df: DataFrame, keys: Sequence[str] = DK, label: str | None = "position") -> tuple[list[str], list[str]]:
+    """Every column but the keys and label is a feature; its type decides
+    whether it is numeric or categorical (strings and booleans)."""
+    skip = set(keys) | ({label} if label else set()) | {"first_seq"}
+    numeric, categorical = [], []
+    for f in df.schema.fields:
+        if f.name in skip:
+            continue
+        t = f.dataType.simpleString()
+        (categorical if t in ("string", "boolean") else numeric).append(f.name)
+    return numeric, categorical
+
+
 def column_medians(df: DataFrame, cols: Sequence[str], approx_accuracy: int | None = None) -> dict[str, float | None]:
     """Median of the non-null values of each column, in one aggregate.
 

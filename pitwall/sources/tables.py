@@ -141,3 +141,35 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def scan(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    seasons=None,
+    rounds=None,
+    sessions=None,
+    series=None,
+    distinct: bool = True,
+) -> DataFrame:
+    """Rows of chosen series, seasons, rounds and sessions of one table.
+
+    The predicates are plain column filters, so they reach the Parquet scan
+    (and prune season partitions of stored tables).  ``sessions`` is ignored
+    for the calendar, which has no session column.
+    """
+    df = read_raw(spark, root, name)
+    for col, values in (("series", series), ("season", seasons), ("round", rounds), ("session", sessions)):
+        if values is not None and col in df.columns:
+            vals = [values] if isinstance(values, (str, int)) else list(values)
+            df = df.where(df[col].isin(*vals))
+    return df.distinct() if distinct else df
+
+
+def scan_calendar(spark: SparkSession, root: str, seasons=None, include_testing: bool = True) -> DataFrame:
+    """Distinct calendar rows of the chosen seasons, with or without testing events."""
+    from pitwall.functions.columns import is_testing
+
+    df = scan(spark, root, "schedule", seasons=seasons)
+    return df if include_testing else df.where(~is_testing("event_format"))

@@ -198,3 +198,26 @@ def test_current_results_reissue_replaces_all_columns(spark):
         .select(*res.columns)
     ).drop("versions").collect()
     assert sorted(again) == sorted(current.current_results_table(res).drop("versions").collect())
+
+
+def test_scalar_helpers_and_scans(spark, data_dir):
+    from pitwall.functions import columns as C
+    from pitwall.sources.tables import scan, scan_calendar
+
+    df = spark.createDataFrame([("3",), (" 7.0 ",), ("NaN",), ("1d",), ("DNF",), (None,), ("-2.5",)], "v string")
+    assert [r[0] for r in df.select(C.coerce_numeric("v")).collect()] == [3.0, 7.0, None, None, None, None, -2.5]
+    assert [r[0] for r in df.select(C.position_number("v")).collect()] == [3, 7, None, None, None, None, None]
+    iv = spark.sql("SELECT INTERVAL '1:23.456' MINUTE TO SECOND AS d")
+    assert iv.select(C.duration_seconds("d")).first()[0] == 83.456
+    root = f"{data_dir}/sf0.01"
+    q = scan(spark, root, "laps", seasons=[2024], sessions="Q")
+    assert q.select("season", "session").distinct().collect() == [(2024, "Q")]
+    assert scan_calendar(spark, root, include_testing=False).where("event_format = 'testing'").count() == 0
+
+
+def test_feature_columns_follow_types(spark):
+    from pitwall.plans.preprocess import feature_columns
+
+    df = spark.createDataFrame([("S", 2024, 1, "AAA", 1.0, "soft", 3, 1)],
+                               "series string, season int, round int, driver string, x double, tyre string, position int, first_seq bigint")
+    assert feature_columns(df) == (["x"], ["tyre"])
