@@ -98,7 +98,7 @@ def session_laps(laps: DataFrame, weather: DataFrame) -> DataFrame:
     Within each session, rows are ordered by driver, lap number, time, lap
     arrival, sample arrival and track temperature (nulls first).  Each weather
     column keeps its value or takes the last non-null value of an earlier row
-    of the session; the fill runs across drivers, as the original lap feed
+    of the session; the fill runs across drivers, as the lap feed
     did, and leading nulls stay null.
     """
     return _session_laps_columns(session_laps_rows(laps, weather))

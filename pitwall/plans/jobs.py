@@ -148,7 +148,7 @@ def pre_event_features(spark, root) -> DataFrame:
 
 
 def pre_event_features_as_coded(spark, root) -> DataFrame:
-    """History features computed the way the original script literally did."""
+    """History features in the literal variant: earliest races as "last five", no poles."""
     t = Tables(spark, root)
     return history.pre_event_features(_entry_roster(t.entries), t.current, t.calendar, as_coded=True)
 
