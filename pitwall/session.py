@@ -4,8 +4,6 @@ shared work folder for models, stored tables and checkpoints.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,27 +25,14 @@ def build_session(master: str | None = None, app_name: str = "pitwall") -> Spark
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder jobs write models, stored tables and checkpoints to.
-
-    It is the cluster's ``spark.checkpoint.dir``.  When the session has none
-    (a local run or a test), a fresh folder is created and set as the
-    checkpoint folder, so later calls reuse it.
+    """The shared folder jobs write models, stored tables and checkpoints to:
+    the cluster's ``spark.checkpoint.dir``, or else a folder of the warehouse,
+    which every executor reaches as well.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = tempfile.mkdtemp(prefix="pitwall-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
-    return d.rstrip("/")
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (d or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
-    path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
