@@ -89,15 +89,22 @@ class KeyTable:
             keys, entry, at = keys[rest], entry[rest], (at[rest] + 1) & self.mask
 
 
-class Encoder:
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class UnitEncoder:
+    """Ids of whole texts from the ids of their units.
 
-        self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+    A subclass says where texts may be cut (``cuts``) and encodes new units
+    (``encode_units``).
+    """
+
+    def __init__(self) -> None:
         self._forget()
 
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def encode_units(self, units: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.known = KeyTable(UNITS_KEPT)
         self.firsts = np.zeros(0, np.int64)
@@ -105,7 +112,7 @@ class Encoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, units: list[str]) -> None:
-        ids = [x.ids for x in self.library.encode_batch_fast(units, add_special_tokens=False)]
+        ids = self.encode_units(units)
         counts = np.fromiter(map(len, ids), np.int32, len(ids))
         self.known.add(keys)
         self.firsts = np.concatenate((self.firsts, len(self.pool) + np.cumsum(counts) - counts))
@@ -134,7 +141,7 @@ class Encoder:
         """Runs of texts as (first row, ids per text, all ids end to end);
         ``end_id``, if given, closes every text and is counted."""
         for row, _, data, offsets in slices(texts):
-            starts = unit_starts(data, offsets)
+            starts = self.cuts(data, offsets)
             entries = self._entries(data, starts, np.append(starts[1:], len(data)))
             counts = self.counts[entries]
             ends = np.cumsum(counts, dtype=np.int64)
@@ -146,3 +153,21 @@ class Encoder:
                 ids = np.insert(ids, before[1:], end_id)
                 lengths = lengths + 1
             yield row, lengths, ids
+
+
+class Encoder(UnitEncoder):
+    """The ids that the ``tokenizers`` library gives with a vocabulary file."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.library = Tokenizer.from_file(path)
+        self.library.encode_special_tokens = True
+
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return unit_starts(data, offsets)
+
+    def encode_units(self, units: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.library.encode_batch_fast(units, add_special_tokens=False)]
