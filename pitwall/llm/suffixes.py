@@ -172,7 +172,8 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     corpus, without the bytes that such strings cover.
 
     Returns ``key`` (``text_key`` of the row), ``kept`` (the remaining UTF-8
-    bytes), ``n_removed`` and ``n_spans``; documents without repeats have no row.
+    bytes), ``kept_text`` (these without characters cut in two), ``n_removed``
+    and ``n_spans``; documents without repeats have no row.
     Texts are compared as they came, so every copy of a passage goes.  Null and
     short texts have no such strings; repeated rows are copies of each other.
     """
@@ -201,9 +202,12 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 kept.append(b"".join(text[a:b] for a, b in edges))
                 removed.append(int((ends - starts).sum()))
                 number.append(len(starts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(removed), pa.array(number)], ["key", "kept", "n_removed", "n_spans"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept]), pa.array(removed), pa.array(number)],
+                ["key", "kept", "kept_text", "n_removed", "n_spans"],
+            )
 
-    return texts.select("key", "text").join(spans, "key").select("key", "text", "spans").mapInArrow(cut, "key long, kept binary, n_removed long, n_spans long")
+    return texts.select("key", "text").join(spans, "key").select("key", "text", "spans").mapInArrow(cut, "key long, kept binary, kept_text string, n_removed long, n_spans long")
 
 
 def text_key():
