@@ -17,7 +17,7 @@ import pyarrow as pa
 from pitwall.llm.textscan import WHITE, SpanHash, slices
 
 #: Distinct units a worker process remembers before it starts its table anew.
-UNITS_KEPT = 1_000_000
+UNITS_KEPT = 1_300_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
