@@ -78,7 +78,8 @@ def coerce_numeric(c: str | Column) -> Column:
 def duration_seconds(c: str | Column) -> Column:
     """A day-time interval or a millisecond count as fractional seconds."""
     x = _col(c)
-    return x.cast("decimal(18,6)").cast("double")
+    number = x.cast("decimal(18,6)").cast("double")
+    return F.when(F.typeof(x).startswith("interval"), number).otherwise(number / 1000.0)
 
 
 def event_day(c: str | Column) -> Column:

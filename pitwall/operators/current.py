@@ -4,9 +4,7 @@ Feeds publish revisions: calendars are re-published with moved dates, entry
 lists are re-issued with substitutions, and classifications are re-issued
 after penalties.  Every downstream job reads the current row of each key.
 
-Each merge is a ``row_number() == 1`` over a window partitioned by the key,
-which Spark plans as a partial window-group limit before the shuffle, so
-each map task ships at most one candidate row per key.
+Each merge is a ``row_number() == 1`` over a window partitioned by the key.
 """
 
 from __future__ import annotations

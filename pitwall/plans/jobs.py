@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import tidy_code
 from pitwall.operators import calendar as cal_ops
 from pitwall.operators import current as cur_ops
-from pitwall.operators import diagnostics, history, laps as lap_ops, results as res_ops, weather as wx_ops
+from pitwall.operators import diagnostics, history, laps as lap_ops, results as res_ops, stints, weather as wx_ops
 from pitwall.plans import datasets, model as model_ops, preprocess
-from pitwall.session import fresh_dir, work_root
+from pitwall.session import fresh_dir, reliable
 from pitwall.sources.tables import DK, EK, SCHEMAS, read_raw, read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -35,8 +35,6 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._cache: dict[str, DataFrame] = {}
-        # Jobs cut long lineages with reliable checkpoints in the shared folder.
-        work_root(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -330,7 +328,7 @@ def _training_rows(t: Tables, dataset: DataFrame, as_of) -> DataFrame:
 def imputed_training_set(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Post-qualifying training rows with nulls filled by exact column medians."""
     t = Tables(spark, root)
-    rows = _training_rows(t, datasets.post_qualifying_dataset(t.laps, t.current), as_of).checkpoint()
+    rows = _training_rows(t, datasets.post_qualifying_dataset(t.laps, t.current), as_of).transform(reliable)
     filled, _ = preprocess.impute_median(rows, datasets.POST_QUALIFYING_FEATURES)
     return filled.select(*DK, *datasets.POST_QUALIFYING_FEATURES, "position")
 
@@ -338,7 +336,7 @@ def imputed_training_set(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def impute_median_approx(spark, root, as_of=DEFAULT_AS_OF, accuracy: int = 10000) -> DataFrame:
     """As ``imputed_training_set`` with approximate medians."""
     t = Tables(spark, root)
-    rows = _training_rows(t, datasets.post_qualifying_dataset(t.laps, t.current), as_of).checkpoint()
+    rows = _training_rows(t, datasets.post_qualifying_dataset(t.laps, t.current), as_of).transform(reliable)
     filled, _ = preprocess.impute_median(rows, datasets.POST_QUALIFYING_FEATURES, approx_accuracy=accuracy)
     return filled.select(*DK, *datasets.POST_QUALIFYING_FEATURES, "position")
 
@@ -368,7 +366,7 @@ def encode_categorical_features(spark, root) -> DataFrame:
     cur = t.current
     rows = datasets.post_qualifying_dataset(t.laps, cur).select(*DK)
     team = cur.where(F.col("session") == "Q").select(*DK, "team")
-    with_team = rows.join(team, DK, "left").checkpoint()
+    with_team = rows.join(team, DK, "left").transform(reliable)
     levels = preprocess.category_levels(with_team, "team")
     return preprocess.encode_category(with_team, levels, "team").select(*DK, "team", "level_index", "levels")
 
@@ -482,9 +480,9 @@ def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DE
     """
     t = Tables(spark, root)
     cur = t.current
-    ds = datasets.post_qualifying_dataset(t.laps, cur).checkpoint()
-    feats = datasets.post_qualifying_features(t.laps, cur).checkpoint()
-    targets = _backtest_targets(t, ds).checkpoint()
+    ds = datasets.post_qualifying_dataset(t.laps, cur).transform(reliable)
+    feats = datasets.post_qualifying_features(t.laps, cur).transform(reliable)
+    targets = _backtest_targets(t, ds).transform(reliable)
     baseline = (
         res_ops.qualifying_order_baseline(datasets.qualifying_features(t.laps), cur)
         .select(*EK, F.col("event_mae").alias("baseline_mae"))
@@ -508,7 +506,7 @@ def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DE
             part = day.join(mae, EK, "left").select(
                 *EK, F.lit(n).cast("bigint").alias("training_rows"), F.col("event_mae").alias("model_mae")
             )
-        parts.append(part.checkpoint())
+        parts.append(part.transform(reliable))
     if not parts:
         return spark.createDataFrame([], "series string, season int, round int, training_rows bigint, model_mae double, baseline_mae double")
     out = reduce(DataFrame.unionByName, parts)
@@ -519,8 +517,8 @@ def pre_qualifying_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_
     """Retrain the pre-qualifying model before every race and score it."""
     t = Tables(spark, root)
     cur = t.current
-    ds = datasets.pre_qualifying_dataset(cur, t.calendar).checkpoint()
-    targets = _backtest_targets(t, ds).checkpoint()
+    ds = datasets.pre_qualifying_dataset(cur, t.calendar).transform(reliable)
+    targets = _backtest_targets(t, ds).transform(reliable)
     dates = [r["event_date"] for r in targets.select("event_date").distinct().orderBy("event_date").collect()]
     parts = []
     for d in dates:
@@ -543,7 +541,7 @@ def pre_qualifying_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_
             part = day.join(drivers, EK, "left").join(err, EK, "left").select(
                 *EK, F.lit(n).cast("bigint").alias("training_rows"), "drivers", "model_mae"
             )
-        parts.append(part.checkpoint())
+        parts.append(part.transform(reliable))
     if not parts:
         return spark.createDataFrame([], "series string, season int, round int, training_rows bigint, drivers bigint, model_mae double")
     return reduce(DataFrame.unionByName, parts).select(
@@ -561,3 +559,13 @@ def ingest_session_files(spark, root, store: str | None = None) -> DataFrame:
     from pitwall.sources.ingest import ingest_session_files as ingest
 
     return ingest(spark, root, store or fresh_dir(spark, "session-store"))
+
+
+def tyre_stint_summary(spark, root) -> DataFrame:
+    """Tyre stints of every driver in every session."""
+    return stints.tyre_stint_summary(Tables(spark, root).laps)
+
+
+def sector_ideal_lap(spark, root) -> DataFrame:
+    """Best sectors added up, against the best actual lap."""
+    return stints.sector_ideal_lap(Tables(spark, root).laps)

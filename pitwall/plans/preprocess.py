@@ -25,24 +25,49 @@ def feature_columns(df: DataFrame, keys: Sequence[str] = DK, label: str | None =
     return numeric, categorical
 
 
+#: Values of one column that a single task may sort to find a median.
+SORTED_VALUES = 500_000
+
+
 def column_medians(df: DataFrame, cols: Sequence[str], approx_accuracy: int | None = None) -> dict[str, float | None]:
-    """Median of the non-null values of each column, in one aggregate.
+    """Median of the non-null values of each column.
 
     Exact by default (mean of the middle two for an even count); with
-    ``approx_accuracy`` a mergeable ``percentile_approx`` summary is used,
-    for training sets too large for exact medians.  Only one value per
-    column reaches the Spark driver.
+    ``approx_accuracy`` a mergeable ``percentile_approx`` summary is used.
     """
     if not cols:
         return {}
     if approx_accuracy is None:
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in cols]
-    else:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, approx_accuracy).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
+        return _exact_medians(df.select(*(F.col(c).cast("double").alias(c) for c in cols)), cols)
+    row = df.agg(*(F.percentile_approx(F.col(c).cast("double"), 0.5, approx_accuracy).alias(c) for c in cols)).first()
     return {c: (None if row[c] is None else float(row[c])) for c in cols}
 
 
+def _exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Close in on the middle of each column with approximate quantiles, counting
+    what lies below, until the values in between are few enough to sort."""
+    counts = df.agg(*(F.count(c).alias(c) for c in cols)).first()
+    found: dict[str, float | None] = {c: None for c in cols if not counts[c]}
+    # Of each column: lowest and highest candidate, values below, values in between.
+    spans = {c: (float("-inf"), float("inf"), 0, counts[c]) for c in cols if counts[c]}
+    while wide := {c: x for c, x in spans.items() if x[3] > SORTED_VALUES and x[0] < x[1]}:
+        inside = {c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi, _, _) in wide.items()}
+        middle = {c: ((counts[c] - 1) / 2 - below) / n for c, (_, _, below, n) in wide.items()}
+        near = {c: [max(0.0, m - 0.005), min(1.0, m + 0.005)] for c, m in middle.items()}
+        ends = df.agg(*(F.percentile_approx(inside[c], near[c], 10_000).alias(c) for c in wide)).first()
+        tally = df.agg(*(F.array(F.count_if(F.col(c) < ends[c][0]), F.count_if(F.col(c).between(*ends[c]))).alias(c) for c in wide)).first()
+        for c in wide:
+            spans[c] = (*ends[c], *tally[c])
+    found |= {c: lo for c, (lo, hi, _, _) in spans.items() if lo == hi}
+    rest = {c: x for c, x in spans.items() if c not in found}
+    if rest:
+        held = df.agg(*(F.sort_array(F.collect_list(F.when(F.col(c).between(lo, hi), F.col(c)))).alias(c) for c, (lo, hi, _, _) in rest.items()))
+        places = {c: [(counts[c] - 1) // 2 - below, counts[c] // 2 - below] for c, (_, _, below, _) in rest.items()}
+        row = held.select(*(((F.get(c, F.lit(a)) + F.get(c, F.lit(b))) / 2).alias(c) for c, (a, b) in places.items())).first()
+        found |= {c: float(row[c]) for c in rest}
+    return {c: found[c] for c in cols}
+
+
 def fill_with(df: DataFrame, values: dict[str, float | None], as_double: bool = True) -> DataFrame:
     """Replaces nulls of each column by its value; a None value leaves it null."""
     out = df

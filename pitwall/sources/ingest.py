@@ -4,19 +4,20 @@ tables.
 Landed files are read with the declared schemas.  Rows failing validation go
 to a quarantine table (one folder per source table, tagged with the table
 name), never to the stored table.  Valid distinct rows are appended to
-``<store>/<table>`` partitioned by season.  A session (table + session key)
-already present in the store is skipped whole, so re-running, or restarting
-after a stop, adds nothing: the append of a run is one Spark job committed
-at its end, and sessions of a committed run are skipped by the next one.
+``<store>/<table>``, partitioned by season and by the run that wrote them.
+
+A run counts only once its sessions stand in ``<store>/sessions``, a small table
+written last.  A session listed there is skipped whole; what a stopped run left
+behind is not listed, is not read (:func:`stored_table`), and is ingested anew.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitwall.sources.tables import SCHEMAS, SESSION_CODES, SK, read_raw
@@ -38,54 +39,56 @@ def validity(name: str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _read_stored(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+def _finished(spark: SparkSession, store_root: str, name: str) -> DataFrame | None:
+    """Sessions of finished runs, with their run and row counts."""
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.parquet(f"{store_root}/sessions").where(F.col("table_name") == name)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
 
+def stored_table(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """The stored rows of all finished runs."""
+    runs = _finished(spark, store_root, name).select("run").distinct()
+    stored = spark.read.parquet(f"{store_root}/{name}")
+    return stored.join(runs, "run", "left_semi").select(*SCHEMAS[name].fieldNames())
 
-def _null_safe_anti(df: DataFrame, sessions: DataFrame) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(sessions[c]) for c in SK])
-    return df.join(sessions, cond, "left_anti")
+
+def _same_session(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    return left.join(right, reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in SK]), how)
 
 
 def ingest_table(spark: SparkSession, landed_root: str, store_root: str, name: str) -> DataFrame:
     """Ingests one table; returns per-session stored and quarantined counts."""
+    run = uuid.uuid4().hex
     landed = read_raw(spark, landed_root, name).distinct().withColumn("_valid", validity(name))
-    store_path = f"{store_root}/{name}"
-    quarantine_path = f"{store_root}/quarantine/{name}"
-
-    stored = _read_stored(spark, store_path, name)
-    valid = landed.where("_valid").drop("_valid")
-    new_valid = valid if stored is None else _null_safe_anti(valid, stored.select(*SK).distinct())
-    new_valid.write.mode("append").partitionBy("season").parquet(store_path)
-
-    qschema = T.StructType(SCHEMAS[name].fields + [T.StructField("table_name", T.StringType())])
-    quarantined = _read_stored(spark, quarantine_path, name)
-    invalid = landed.where(~F.col("_valid")).drop("_valid").withColumn("table_name", F.lit(name))
-    if quarantined is not None:
-        quarantined = spark.read.schema(qschema).parquet(quarantine_path)
-        invalid = _null_safe_anti(invalid, quarantined.select(*SK).distinct())
-    invalid.write.mode("append").parquet(quarantine_path)
-
-    stored_after = spark.read.schema(SCHEMAS[name]).parquet(store_path)
-    q_after = spark.read.schema(qschema).parquet(quarantine_path)
+    finished, fresh = _finished(spark, store_root, name), landed
+    if finished is not None:
+        done = finished.groupBy(*SK).agg(F.sum("stored_rows").alias("_stored"), F.sum("quarantined_rows").alias("_held"))
+        joined = _same_session(landed, done, "left")
+        fresh = joined.where(F.coalesce(F.when(F.col("_valid"), F.col("_stored")).otherwise(F.col("_held")), F.lit(0)) == 0).select(landed["*"])
+
+    paths = {True: f"{store_root}/{name}", False: f"{store_root}/quarantine/{name}"}
+    tagged = fresh.withColumn("run", F.lit(run))
+    tagged.where("_valid").drop("_valid").write.mode("append").partitionBy("season", "run").parquet(paths[True])
+    invalid = tagged.where("not _valid").drop("_valid").withColumn("table_name", F.lit(name))
+    invalid.write.mode("append").partitionBy("run").parquet(paths[False])
+
+    types = {c: SCHEMAS[name][c].dataType for c in SK}
+    kinds = ", ".join(f"{c} {types[c].simpleString()}" for c in SCHEMAS[name].fieldNames() if c in SK)
+    written = [
+        spark.read.schema(f"{kinds}, run string").parquet(path).where(F.col("run") == run).select(*SK, F.lit(valid).alias("valid"))
+        for valid, path in paths.items()
+    ]
+    counts = written[0].union(written[1]).groupBy(*SK).agg(F.count_if("valid").alias("stored_rows"), F.count_if(~F.col("valid")).alias("quarantined_rows"))
+    counts = counts.select(F.lit(name).alias("table_name"), F.lit(run).alias("run"), *SK, "stored_rows", "quarantined_rows")
+    counts.coalesce(1).write.mode("append").parquet(f"{store_root}/sessions")
+
     keys = landed.select(*SK).distinct()
-    stored_counts = stored_after.distinct().groupBy(*SK).agg(F.count(F.lit(1)).alias("stored_rows"))
-    q_counts = q_after.drop("table_name").distinct().groupBy(*SK).agg(F.count(F.lit(1)).alias("quarantined_rows"))
-
-    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-        cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in SK])
-        return left.join(right, cond, "left").select(left["*"], *[c for c in right.columns if c not in SK])
-
-    out = attach(attach(keys, stored_counts), q_counts)
-    return out.select(
-        F.lit(name).alias("table_name"),
-        *SK,
-        F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
-        F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
-    )
+    now = _finished(spark, store_root, name).groupBy(*SK).agg(F.sum("stored_rows").alias("stored_rows"), F.sum("quarantined_rows").alias("quarantined_rows"))
+    return _same_session(keys, now, "left").select(F.lit(name).alias("table_name"), *(keys[c] for c in SK), "stored_rows", "quarantined_rows")
 
 
 def ingest_session_files(spark: SparkSession, landed_root: str, store_root: str) -> DataFrame:

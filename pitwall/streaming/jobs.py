@@ -21,13 +21,13 @@ def _work(spark: SparkSession, work: str | None, purpose: str) -> str:
 def stream_ingest_laps(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Stored laps after ingesting the lap feed: each distinct row exactly once."""
     w = _work(spark, work, "stream-ingest-laps")
-    return live.ingest_laps_stream(spark, source, f"{w}/laps", f"{w}/_checkpoints/ingest")
+    return live.ingest_stream(spark, source, "laps", f"{w}/laps", f"{w}/_checkpoints/ingest")
 
 
 def stream_session_lap_stats(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Running lap statistics, fed by the deduplicating lap ingest."""
     w = _work(spark, work, "stream-session-lap-stats")
-    live.ingest_laps_stream(spark, source, f"{w}/laps", f"{w}/_checkpoints/ingest")
+    live.ingest_stream(spark, source, "laps", f"{w}/laps", f"{w}/_checkpoints/ingest")
     return live.session_lap_stats_stream(spark, f"{w}/laps", f"{w}/stats", f"{w}/_checkpoints/stats")
 
 
@@ -50,14 +50,16 @@ def stream_results_upsert(spark: SparkSession, source: str, work: str | None = N
 
 
 def stream_windowed_lap_counts(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
-    """Laps per session in five-minute session-time windows, one-hour watermark."""
+    """Laps per session in five-minute session-time windows; a lap over an hour late
+    in its session is left out."""
     w = _work(spark, work, "stream-windowed-lap-counts")
-    return live.windowed_lap_counts_stream(spark, source, f"{w}/counts", f"{w}/_checkpoints/counts")
+    live.ingest_stream(spark, source, "laps", f"{w}/laps", f"{w}/_checkpoints/ingest")
+    return live.windowed_lap_counts_stream(spark, f"{w}/laps", f"{w}/counts", f"{w}/_checkpoints/counts")
 
 
 def stream_laps_with_weather(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
-    """Arriving laps with the latest weather sample stored before them."""
+    """Every lap with the latest weather sample taken before it ended."""
     w = _work(spark, work, "stream-laps-with-weather")
-    return live.laps_with_weather_stream(
-        spark, source, f"{w}/weather", f"{w}/laps_with_weather", f"{w}/_checkpoints/laps"
-    )
+    for name in ("weather", "laps"):
+        live.ingest_stream(spark, source, name, f"{w}/{name}", f"{w}/_checkpoints/ingest-{name}")
+    return live.laps_with_weather_stream(spark, f"{w}/laps", f"{w}/weather", f"{w}/laps_with_weather", f"{w}/_checkpoints/joined")

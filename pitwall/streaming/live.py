@@ -1,17 +1,15 @@
 """Live timing jobs on Structured Streaming.
 
-Sources are folders of arriving Parquet files read with the declared schemas
-(a file that does not match fails the stream).  Two patterns keep every job
-exact across restarts without unbounded state:
-
-- **Dedupe on ingest.**  ``ingest_laps_stream`` appends each micro-batch's
-  rows that are not already stored (``EXCEPT DISTINCT`` against the stored
-  partitions of the batch's seasons), so the stored table is the state of
-  "seen rows".  A replayed batch finds its rows stored and adds nothing.
-- **Changelog of updates.**  Aggregating streams run in update mode; each
-  trigger's updated rows are written to ``<out>/_batch=<id>``, overwriting
-  that folder on replay.  The current table is the latest row per key
-  (:func:`current_view`), a merge on read.
+Sources are folders of arriving Parquet files or folder tables, read with the
+declared schemas (a file that does not match fails the stream).  Two patterns
+keep every job exact across restarts without unbounded state:
+
+- **Dedupe on ingest.**  ``ingest_stream`` appends each micro-batch's rows that
+  are not already stored (``EXCEPT DISTINCT`` against the stored partitions of
+  the batch's seasons), so the stored table is the state of "seen rows".  A
+  replayed batch finds its rows stored and adds nothing.
+- **Keyed stores.**  Each trigger's rows are merged into a table with one row
+  per key (:func:`merge_rows`); the seasons it touches get a new version.
 
 Aggregations keep one state row per key (session and driver, or session),
 in checkpointed state stores; nothing holds a whole session in one task.
@@ -20,6 +18,7 @@ in checkpointed state stores; nothing holds a whole session in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,12 +32,12 @@ from pitwall.sources.tables import SCHEMAS, SK
 def file_stream(
     spark: SparkSession, folder: str, name: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the table's files arriving in ``folder``."""
+    """A stream of the table's files arriving in ``folder``, each a file or a
+    folder of part files whose name starts with the table's."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("pathGlobFilter", glob or f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or f'{name}*.parquet'}")
 
 
 def stored_stream(spark: SparkSession, store_path: str, name: str) -> DataFrame:
@@ -54,13 +53,13 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A stored table, or None while nothing has been stored."""
     try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(path)
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 # ------------------------------------------------------- dedupe on ingest
@@ -85,36 +84,69 @@ def append_new_rows(store_path: str, name: str):
     return process
 
 
-def ingest_laps_stream(spark: SparkSession, source: str, store_path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
-    """Runs the lap ingest stream until the source is drained; returns the store."""
-    stream = file_stream(spark, source, "laps", glob)
-    _run(stream.writeStream.foreachBatch(append_new_rows(store_path, "laps")), checkpoint)
-    return spark.read.schema(SCHEMAS["laps"]).parquet(store_path).select(*SCHEMAS["laps"].fieldNames())
+def ingest_stream(spark: SparkSession, source: str, name: str, store_path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
+    """Runs a table's ingest stream until the source is drained; returns the store."""
+    stream = file_stream(spark, source, name, glob)
+    _run(stream.writeStream.foreachBatch(append_new_rows(store_path, name)), checkpoint)
+    return spark.read.schema(SCHEMAS[name]).parquet(store_path).select(*SCHEMAS[name].fieldNames())
 
 
-# ------------------------------------------------------ changelog updates
+# ------------------------------------------------------------ keyed stores
 
 
-def write_changes(out_path: str):
-    """foreachBatch sink: one folder per batch id, overwritten on replay."""
+def stored_rows(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The rows of a keyed store: of every season the latest version, or the
+    latest one that a batch before ``before`` wrote."""
+    found = _read_or_none(spark, path)
+    if found is None:
+        return None
+    older = found if before is None else found.where(F.col("_version") < before)
+    versions = older.groupBy("season").agg(F.max("_version").alias("v")).collect()  # one row a season
+    if not versions:
+        return None
+    latest = [F.col("season").eqNullSafe(F.lit(r["season"])) & (F.col("_version") == r["v"]) for r in versions]
+    return found.where(reduce(lambda a, b: a | b, latest)).drop("_version")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
 
-    return process
+def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys]), how)
+
 
+def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
+    """foreachBatch sink that keeps one stored row per key.
 
-def current_view(spark: SparkSession, out_path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Latest row per key over all batches of a changelog."""
-    changes = _read_or_none(spark, out_path)
-    if changes is None:
-        raise FileNotFoundError(out_path)
-    latest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return changes.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*columns)
+    The seasons a batch touches are written anew as its version, from the
+    version before it, so a replayed batch gives the same table and nothing has
+    to be put together from old changes.  Arriving rows replace stored ones of
+    the same ``keys``; ``merge`` (arriving, stored or None) may combine them
+    first, and ``finish`` derives further columns from all rows of these seasons.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The batch is used several times; its stateful plan should run once.
+        batch.write.mode("overwrite").parquet(f"{path}-arrived")
+        batch = spark.read.schema(batch.schema).parquet(f"{path}-arrived")
+        seasons = [r["season"] for r in batch.select("season").distinct().collect()]
+        if not seasons:
+            return
+        stored = stored_rows(spark, path, batch_id)
+        if stored is not None:
+            stored = stored.where(reduce(lambda a, b: a | b, [F.col("season").eqNullSafe(F.lit(x)) for x in seasons]))
+        rows = merge(batch, stored) if merge else batch
+        if stored is not None:
+            kept = _matching(stored.select(*rows.columns), rows.select(*keys).distinct(), keys, "left_anti")
+            rows = kept.unionByName(rows)
+        rows = finish(rows) if finish else rows
+        rows.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("season", "_version").parquet(path)
+
+    return process
 
 
-def _run_updates(agg: DataFrame, out_path: str, checkpoint: str) -> None:
-    _run(agg.writeStream.outputMode("update").foreachBatch(write_changes(out_path)), checkpoint)
+def _run_updates(agg: DataFrame, path: str, keys: Sequence[str], checkpoint: str, finish=None) -> None:
+    _run(agg.writeStream.outputMode("update").foreachBatch(merge_rows(path, keys, finish=finish)), checkpoint)
 
 
 # ------------------------------------------------------------------ jobs
@@ -139,8 +171,8 @@ def session_lap_stats_stream(spark: SparkSession, store_path: str, out_path: str
         F.min("lap_ms").alias("_min"),
         F.count("pit_out_ms").alias("pit_out_laps"),
     )
-    _run_updates(agg, out_path, checkpoint)
-    state = current_view(spark, out_path, [*SK, "driver"], [*SK, "driver", "_n", "_s", "_ss", "_min", "pit_out_laps"])
+    _run_updates(agg, out_path, [*SK, "driver"], checkpoint)
+    state = stored_rows(spark, out_path)
     n = F.col("_n").cast("decimal(38,0)")
     var_ms2 = (n * F.col("_ss").cast("decimal(38,0)") - F.col("_s").cast("decimal(38,0)") * F.col("_s").cast("decimal(38,0)")) / (n * (n - 1))
     return state.select(
@@ -158,8 +190,8 @@ def timing_board_stream(spark: SparkSession, source: str, out_path: str, checkpo
     """Live timing board: laps completed and fastest valid lap per driver.
 
     Both are a max and a min, which repeats cannot change, so the raw lap
-    stream is aggregated directly.  Rank and gap are computed per session on
-    the current state after each trigger.
+    stream is aggregated directly.  Each trigger stores rank and gap of the
+    seasons it touched along with them.
     """
     laps = file_stream(spark, source, "laps", glob)
     valid = F.col("lap_ms").isNotNull() & ~F.coalesce(F.col("is_deleted"), F.lit(False))
@@ -167,19 +199,21 @@ def timing_board_stream(spark: SparkSession, source: str, out_path: str, checkpo
         F.max("lap_number").alias("laps_completed"),
         F.min(F.when(valid, F.col("lap_ms"))).alias("_best_ms"),
     )
-    _run_updates(agg, out_path, checkpoint)
-    state = current_view(spark, out_path, [*SK, "driver"], [*SK, "driver", "laps_completed", "_best_ms"])
+    _run_updates(agg, out_path, [*SK, "driver"], checkpoint, with_ranks)
+    return stored_rows(spark, out_path).select(*SK, "driver", "laps_completed", "best_lap_sec", "session_rank", "gap_sec")
+
+
+def with_ranks(board: DataFrame) -> DataFrame:
+    """Every driver's best lap, rank and gap in whole sessions of the board."""
     by_session = Window.partitionBy(*SK)
-    rank = F.when(
-        F.col("_best_ms").isNotNull(),
-        F.row_number().over(by_session.orderBy(F.col("_best_ms").asc_nulls_last(), "driver")),
-    )
-    return state.select(
+    rank = F.row_number().over(by_session.orderBy(F.col("_best_ms").asc_nulls_last(), "driver"))
+    return board.select(
         *SK,
         "driver",
-        F.col("laps_completed").cast("int"),
+        F.col("laps_completed").cast("int").alias("laps_completed"),
+        "_best_ms",
         lap_seconds("_best_ms").alias("best_lap_sec"),
-        rank.cast("int").alias("session_rank"),
+        F.when(F.col("_best_ms").isNotNull(), rank).cast("int").alias("session_rank"),
         (lap_seconds("_best_ms") - lap_seconds(F.min("_best_ms").over(by_session))).alias("gap_sec"),
     )
 
@@ -200,8 +234,8 @@ def weather_latest_stream(spark: SparkSession, source: str, out_path: str, check
     )
     order = F.struct("time_ms", "received_at", "track_temp")
     agg = wx.groupBy(*SK).agg(F.max_by(sample, order).alias("_s"))
-    _run_updates(agg.select(*SK, "_s.*"), out_path, checkpoint)
-    return current_view(spark, out_path, SK, WEATHER_LATEST_COLUMNS)
+    _run_updates(agg.select(*SK, "_s.*"), out_path, SK, checkpoint)
+    return stored_rows(spark, out_path).select(*WEATHER_LATEST_COLUMNS)
 
 
 RESULTS_UPSERT_COLUMNS = [
@@ -231,56 +265,57 @@ def results_upsert_stream(spark: SparkSession, source: str, out_path: str, check
         F.col("status").alias("k8"),
     )
     agg = res.groupBy(*SK, "driver").agg(F.min_by(row, rank_key).alias("_r"))
-    _run_updates(agg.select(*SK, "driver", "_r.*"), out_path, checkpoint)
-    return current_view(spark, out_path, [*SK, "driver"], RESULTS_UPSERT_COLUMNS)
+    _run_updates(agg.select(*SK, "driver", "_r.*"), out_path, [*SK, "driver"], checkpoint)
+    return stored_rows(spark, out_path).select(*RESULTS_UPSERT_COLUMNS)
 
 
 WINDOW_MS = 5 * 60 * 1000
-WATERMARK = "1 hour"
+LATEST_ARRIVAL_MS = 60 * 60 * 1000
 
 
-def windowed_lap_counts_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
-    """Laps per session in five-minute session-time windows.
+def windowed_lap_counts_stream(spark: SparkSession, store_path: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Laps per session in five-minute session-time windows, from the
+    deduplicated lap store.
 
-    Session time (ms since the session started) is the event time; rows more
-    than an hour behind the latest session time seen are dropped by the
-    watermark, and the state of closed windows is released.
+    A lap is late, and left out, if it ended more than an hour before the latest
+    lap that earlier batches had of the same session.
     """
-    laps = file_stream(spark, source, "laps", glob).where(F.col("time_ms").isNotNull())
-    timed = laps.withColumn("_event_time", F.timestamp_millis("time_ms"))
-    agg = (
-        timed.withWatermark("_event_time", WATERMARK)
-        .groupBy(*SK, F.window("_event_time", "5 minutes"))
-        .agg(F.count(F.lit(1)).alias("laps"))
-        .select(
-            *SK,
-            (F.unix_millis(F.col("window.start"))).alias("window_start_ms"),
-            (F.unix_millis(F.col("window.end"))).alias("window_end_ms"),
-            "laps",
-        )
-    )
-    _run_updates(agg, out_path, checkpoint)
-    return current_view(spark, out_path, [*SK, "window_start_ms"], [*SK, "window_start_ms", "window_end_ms", "laps"])
-
-
-def laps_with_weather_stream(
-    spark: SparkSession, source: str, weather_store: str, out_path: str, checkpoint: str, glob: str | None = None
-) -> DataFrame:
-    """Attach the latest stored weather sample to each arriving lap.
-
-    Weather streams into its own store; each lap micro-batch is as-of joined
-    (within its sessions only) against the samples stored so far.  Output
-    rows append per batch id, so a replay overwrites its own folder.
+    keys = [*SK, "window_start_ms"]
+
+    def count(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        start = (F.floor(F.col("time_ms") / WINDOW_MS) * WINDOW_MS).cast("bigint")
+        if stored is not None:
+            latest = stored.groupBy(*SK).agg(F.max("latest_ms").alias("seen_ms"))
+            joined = _matching(batch, latest, SK, "left")
+            batch = joined.where(F.col("time_ms") >= F.coalesce("seen_ms", "time_ms") - LATEST_ARRIVAL_MS).select(batch["*"])
+        found = batch.withColumn("window_start_ms", start).groupBy(*keys).agg(F.count(F.lit(1)).alias("laps"), F.max("time_ms").alias("latest_ms"))
+        if stored is None:
+            return found
+        known = _matching(stored.select(*keys, "laps", "latest_ms"), found.select(*keys), keys, "left_semi")
+        return known.unionByName(found).groupBy(*keys).agg(F.sum("laps").alias("laps"), F.max("latest_ms").alias("latest_ms"))
+
+    laps = stored_stream(spark, store_path, "laps").where(F.col("time_ms").isNotNull()).select(*SK, "time_ms")
+    _run(laps.writeStream.foreachBatch(merge_rows(out_path, keys, count)), checkpoint)
+    counts = stored_rows(spark, out_path)
+    return counts.select(*keys, (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"), "laps")
+
+
+def laps_with_weather_stream(spark: SparkSession, laps_store: str, weather_store: str, out_path: str, checkpoint: str) -> DataFrame:
+    """The latest weather sample taken before the end of each stored lap.
+
+    Both deduplicated stores are followed for the sessions that got new laps or
+    samples; all laps of these are joined anew and replace what was stored, so
+    a lap that came before its weather is put right.
     """
-    wx_stream = file_stream(spark, source, "weather", glob.replace("laps", "weather") if glob else None)
-    _run(wx_stream.writeStream.foreachBatch(append_new_rows(weather_store, "weather")), checkpoint + "-weather")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(SCHEMAS["weather"]).parquet(weather_store)
-        laps = batch.distinct()
-        sessions = laps.select(*SK).distinct()
-        samples = stored.join(sessions, SK, "left_semi").distinct()
-        lap_weather_asof(laps, samples).write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
-
-    _run(file_stream(spark, source, "laps", glob).writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(out_path).drop("_batch")
+    def join(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        sessions = batch.distinct()
+        laps, samples = (
+            _matching(spark.read.schema(SCHEMAS[name]).parquet(path), sessions, SK, "left_semi")
+            for name, path in (("laps", laps_store), ("weather", weather_store))
+        )
+        return lap_weather_asof(laps.select(*SCHEMAS["laps"].fieldNames()), samples.select(*SCHEMAS["weather"].fieldNames()))
+
+    touched = stored_stream(spark, laps_store, "laps").select(*SK).union(stored_stream(spark, weather_store, "weather").select(*SK))
+    _run(touched.writeStream.foreachBatch(merge_rows(out_path, SK, join)), checkpoint)
+    return stored_rows(spark, out_path)

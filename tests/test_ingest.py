@@ -41,3 +41,16 @@ def test_ingest_quarantines_and_is_idempotent(spark, scratch):
     assert spark.read.schema(SCHEMAS["laps"]).parquet(f"{store}/laps").count() == 1
     assert spark.read.parquet(f"{store}/quarantine/laps").count() == 4
     assert {p.name for p in __import__("pathlib").Path(f"{store}/laps").iterdir() if p.is_dir()} == {"season=2024"}
+
+
+def test_half_written_session_is_stored_once(spark, scratch):
+    laps = [dict(driver="AAA", lap_number=n, lap_ms=80000) for n in range(1, 5)]
+    frame(spark, "laps", laps).write.parquet(f"{scratch}/landed/laps.parquet")
+    store = f"{scratch}/store"
+    # What a run leaves that stopped while it moved its files into place.
+    half = frame(spark, "laps", laps[:2]).withColumn("run", F.lit("stopped"))
+    half.write.partitionBy("season", "run").parquet(f"{store}/laps")
+    for _ in range(2):
+        report = ingest.ingest_table(spark, f"{scratch}/landed", store, "laps").collect()
+        assert [(r.stored_rows, r.quarantined_rows) for r in report] == [(4, 0)]
+        assert ingest.stored_table(spark, store, "laps").count() == 4

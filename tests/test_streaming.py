@@ -3,8 +3,8 @@ repeats crossing batches, they end equal to the batch jobs."""
 
 from pyspark.sql import functions as F
 
+from builders import frame
 from compare import _norm
-from pitwall.operators import current
 from pitwall.plans import jobs
 from pitwall.sources.tables import SCHEMAS, read_raw
 from pitwall.streaming import jobs as stream_jobs
@@ -126,10 +126,66 @@ def test_weather_latest_stream(spark, data_dir, scratch):
         assert (r.sample_time_ms, r.track_temp) == (b.time_ms, b.track_temp)
 
 
-def test_windowed_counts_and_laps_with_weather_run(spark, data_dir, scratch):
+def _arrive(spark, folder, name, number, rows):
+    """Land rows as one more folder table of the feed."""
+    frame(spark, name, rows).write.parquet(f"{folder}/{name}-{number}.parquet")
+
+
+def test_every_stream_reads_folder_tables(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
-    counts = stream_jobs.stream_windowed_lap_counts(spark, root, f"{scratch}/w1")
-    assert counts.agg(F.sum("laps")).first()[0] <= read_raw(spark, root, "laps").where("time_ms IS NOT NULL").count()
-    assert counts.where("window_end_ms - window_start_ms != 300000").count() == 0
-    lw = stream_jobs.stream_laps_with_weather(spark, root, f"{scratch}/w2")
-    assert lw.count() == read_raw(spark, root, "laps").distinct().count()
+    for name in ("laps", "weather", "results"):
+        read_raw(spark, root, name).repartition(3).write.parquet(f"{scratch}/feed/{name}.parquet")
+    feed = f"{scratch}/feed"
+    for job in (
+        stream_jobs.stream_ingest_laps,
+        stream_jobs.stream_session_lap_stats,
+        stream_jobs.stream_timing_board,
+        stream_jobs.stream_weather_latest,
+        stream_jobs.stream_results_upsert,
+        stream_jobs.stream_laps_with_weather,
+        stream_jobs.stream_windowed_lap_counts,
+    ):
+        by_file, by_folder = job(spark, root), job(spark, feed)
+        assert by_folder.count() == by_file.count() > 0, job.__name__
+
+
+def test_windowed_counts_judge_lateness_by_session(spark, scratch):
+    hour, work = 3_600_000, f"{scratch}/work"
+    _arrive(spark, scratch, "laps", 1, [
+        dict(session="T1", driver="AAA", lap_number=1, time_ms=9 * hour),
+        dict(session="Q", driver="AAA", lap_number=1, time_ms=2 * hour),
+    ])
+    stream_jobs.stream_windowed_lap_counts(spark, scratch, work)
+    _arrive(spark, scratch, "laps", 2, [
+        dict(session="Q", driver="AAA", lap_number=1, time_ms=2 * hour),      # sent again
+        dict(session="Q", driver="BBB", lap_number=1, time_ms=2 * hour + 1),  # same window
+        dict(session="Q", driver="BBB", lap_number=2, time_ms=hour),          # just in time
+        dict(session="Q", driver="BBB", lap_number=3, time_ms=hour - 1),      # late
+        dict(session="R", driver="AAA", lap_number=1, time_ms=5),             # a new session
+    ])
+    got = stream_jobs.stream_windowed_lap_counts(spark, scratch, work)
+    found = {(r.session, r.window_start_ms): r.laps for r in got.collect()}
+    assert found == {("T1", 9 * hour): 1, ("Q", 2 * hour): 2, ("Q", hour): 1, ("R", 0): 1}
+
+
+def test_laps_get_weather_that_arrives_later(spark, scratch):
+    work = f"{scratch}/work"
+    laps = [dict(driver="AAA", lap_number=1, time_ms=100), dict(driver="AAA", lap_number=2, time_ms=200)]
+    _arrive(spark, scratch, "laps", 1, laps)
+    _arrive(spark, scratch, "weather", 1, [dict(time_ms=50, track_temp=20.0)])
+    stream_jobs.stream_laps_with_weather(spark, scratch, work)
+    _arrive(spark, scratch, "laps", 2, laps[:1])
+    _arrive(spark, scratch, "weather", 2, [dict(time_ms=150, track_temp=30.0)])
+    got = stream_jobs.stream_laps_with_weather(spark, scratch, work)
+    assert sorted((r.lap_number, r.track_temp) for r in got.collect()) == [(1, 20.0), (2, 30.0)]
+
+
+def test_stores_keep_one_row_per_key(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    source, rest = _two_arrivals(spark, root, "results", scratch)
+    stream_jobs.stream_results_upsert(spark, source, f"{scratch}/work")
+    _finish(source, rest)
+    stream_jobs.stream_results_upsert(spark, source, f"{scratch}/work")
+    keys = ["series", "season", "round", "session", "driver"]
+    versions = spark.read.parquet(f"{scratch}/work/current").groupBy(*keys, "_version").count()
+    assert versions.where("count > 1").count() == 0
