@@ -17,7 +17,7 @@ import pyarrow as pa
 from pitwall.llm.textscan import WHITE, SpanHash, slices
 
 #: Distinct units a worker process remembers before it starts its table anew.
-UNITS_KEPT = 1_300_000
+UNITS_KEPT = 1_000_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -59,7 +59,7 @@ class KeyTable:
     looked up for whole arrays at a time."""
 
     def __init__(self, most: int):
-        bits = int(most * 3).bit_length()
+        bits = int(most * 2).bit_length()
         self.shift, self.mask, self.size = np.uint64(64 - bits), (1 << bits) - 1, 0
         self.keys = np.zeros(1 << bits, np.uint64)
         self.entries = np.full(1 << bits, -1, np.int32)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.bpe import encoder, vocabulary_file
 
 #: Tokens whose pieces are packed together; bounds a task's memory.
-LOT_TOKENS = 6_000_000
+LOT_TOKENS = 2_000_000
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
