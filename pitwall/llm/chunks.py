@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import stored
+from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import slices
 
 #: A cut needs this many zero bits, so chunks are about 2 ** CUT_BITS bytes
@@ -80,7 +80,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, start int, size int, high long, low long")
+    return whole_texts(docs).select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, start int, size int, high long, low long")
 
 
 def repeated_runs(hits: list[tuple], least: int) -> list[tuple[int, int, bool]]:

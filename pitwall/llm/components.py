@@ -1,4 +1,5 @@
-"""Connected components of a link table by alternating star contraction."""
+"""Steps that several corpus operators share: stored intermediate tables, batch
+sizes for whole texts, and connected components of a link table."""
 
 from __future__ import annotations
 
@@ -7,6 +8,11 @@ from pyspark.sql import functions as F
 
 from pitwall.session import fresh_dir
 
+#: Documents that Spark hands to Python at a time.  Its default, 10,000 rows, is
+#: meant for numbers; as many whole texts take much of an executor's memory.
+TEXTS_PER_BATCH = "2000"
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so that later
@@ -16,6 +22,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering its session's batch size where that is the default."""
+    if docs.sparkSession.conf.get(_BATCH) == "10000":
+        docs.sparkSession.conf.set(_BATCH, TEXTS_PER_BATCH)
+    return docs
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 

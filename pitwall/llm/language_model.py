@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import stored
+from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import LOWER, SpanHash, mix, slices, word_spans
 
 #: Tokens after which a chunk is closed; bounds a task's memory.
@@ -82,7 +82,7 @@ def coded_corpus(docs: DataFrame) -> DataFrame:
                 yield close(role)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "role").mapInArrow(
+    return whole_texts(docs).select("doc_id", "text", "role").mapInArrow(
         code, f"chunk long, role int, n_tokens long, doc_ids array<{kind}>, sizes binary, words binary, tokens binary"
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import encoder, vocabulary_file
+from pitwall.llm.components import whole_texts
 
 #: Tokens whose pieces are packed together; bounds a task's memory.
 LOT_TOKENS = 2_000_000
@@ -124,7 +125,7 @@ def pack_documents(
             yield _pack_lot(ids, texts, capacity, sequence)[0]
 
     kind = docs.select(F.col(doc_id).alias("doc_id")).schema[0].dataType.simpleString()
-    return docs.select(F.col(doc_id), F.col(text)).mapInArrow(
+    return whole_texts(docs).select(F.col(doc_id), F.col(text)).mapInArrow(
         pack,
         f"doc_id {kind}, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long",
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import UnitEncoder, vocabulary_file
+from pitwall.llm.components import whole_texts
 
 SPACE = "▁"
 #: What a character without a piece costs below the lowest score of any piece.
@@ -128,7 +129,7 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(lengths)), lists], ["doc_id", "piece_ids"])
 
     kind = docs.select(F.col(doc_id)).schema[0].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(encode, f"doc_id {kind}, piece_ids array<int>")
+    return whole_texts(docs).select(doc_id, text).mapInArrow(encode, f"doc_id {kind}, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

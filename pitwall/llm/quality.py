@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pitwall.llm.components import stored
+from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import WHITE, SpanHash, mix, runs, slices, word_spans
 
 _SYMBOL = np.zeros(256, bool)
@@ -179,7 +179,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", r
     Null and empty texts have no words and fail.  Repeated rows are judged
     alike.  Without labels only the base rule rejects.
     """
-    judged = stored(docs.select("doc_id", F.col(stratum).alias("stratum"), counts_of("text").alias("counts")), "text-counts")
+    judged = stored(whole_texts(docs).select("doc_id", F.col(stratum).alias("stratum"), counts_of("text").alias("counts")), "text-counts")
     return with_verdict(judged, fit_cutoffs(judged, labels, risk, doubt))
 
 
@@ -189,7 +189,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: f
     Texts are counted once to fit the cutoffs and once to apply them, which
     spares a shuffle of all texts.
     """
-    judged = stored(docs.select("doc_id", F.col(stratum).alias("stratum"), counts_of("text").alias("counts")), "text-counts")
+    judged = stored(whole_texts(docs).select("doc_id", F.col(stratum).alias("stratum"), counts_of("text").alias("counts")), "text-counts")
     whole = docs.select(F.struct("*").alias("row"), F.col(stratum).alias("stratum"), counts_of("text").alias("counts"))
     return with_verdict(whole, fit_cutoffs(judged, labels, risk, doubt)).where("kept").select("row.*")
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import connected_components, stored
+from pitwall.llm.components import connected_components, stored, whole_texts
 from pitwall.llm.textscan import LOWER, mix, runs, slices, word_spans
 
 #: Cells of at most this many fingerprints are compared side by side.
@@ -148,7 +148,7 @@ def simhash_components(
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array(fingerprints(texts, shingle).view(np.int64))
 
-    prints = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), fingerprint(F.col(text)).alias("fingerprint")), "fingerprints")
+    prints = stored(whole_texts(docs).select(F.col(doc_id).cast("long").alias("doc_id"), fingerprint(F.col(text)).alias("fingerprint")), "fingerprints")
     classes = stored(prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("node")), "classes")
     components = connected_components(near_links(classes.where("node is not null"), max_bits, bands))
     classes = classes.join(components, "node", "left").select(

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import stored
+from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import SpanHash, mix, runs, slices
 
 #: Positions among which a window's anchor is chosen; a power of two.
@@ -177,7 +177,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Texts are compared as they came, so every copy of a passage goes.  Null and
     short texts have no such strings; repeated rows are copies of each other.
     """
-    keyed = docs.select(text_key().alias("key"), "text")
+    keyed = whole_texts(docs).select(text_key().alias("key"), "text")
     found = compare_neighbours(stored(text_suffixes(keyed, length), "anchors"))
     stretch = F.struct("anchor", "low", "high")
     gathered = found.groupBy("key").agg(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import ans
 from pitwall.llm.bpe import encoder, vocabulary_file
+from pitwall.llm.components import whole_texts
 from pitwall.session import fresh_dir
 
 #: Tokens after which a segment is closed at the end of a document.
@@ -65,7 +66,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
         if ids:
             yield close()
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = whole_texts(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema[0].dataType.simpleString()
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         segments,
