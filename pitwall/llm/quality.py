@@ -136,7 +136,7 @@ def choose_cutoff(bins: dict[int, tuple[int, int]], good: int, risk: float, doub
 
 
 def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.05) -> DataFrame:
-    """A row per stratum and rule with its cutoff.
+    """A row per stratum with the cutoff of each rule, null for none.
 
     ``judged`` has ``doc_id``, ``stratum`` and ``counts``; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad; null is no label, and a document
@@ -150,22 +150,24 @@ def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt:
     bins: dict = defaultdict(dict)
     for stratum, rule, value, good, bad in table.collect():  # at most 1,001 values a rule and stratum
         bins[stratum, rule][value] = (good, bad)
-    found = []
+    rules = list(measures("counts"))
+    found: dict = defaultdict(dict)
     for (stratum, rule), values in bins.items():
         good = sum(x[0] for x in values.values())
-        cutoff = choose_cutoff(values, good, risk / len(measures("counts")), doubt / len(bins))
-        if cutoff is not None:
-            found.append((stratum, rule, cutoff))
+        cutoff = choose_cutoff(values, good, risk / len(rules), doubt / len(bins))
+        found[stratum][rule] = cutoff
     kind = judged.schema["stratum"].dataType.simpleString()
-    return judged.sparkSession.createDataFrame(found, f"stratum {kind}, rule string, cutoff int")
+    rows = [(stratum, *(cutoffs.get(r) for r in rules)) for stratum, cutoffs in found.items()]
+    return judged.sparkSession.createDataFrame(rows, ", ".join([f"_stratum {kind}", *(f"_{r} int" for r in rules)]))
 
 
 def with_verdict(judged: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``; a stratum without cutoffs rejects nothing more."""
     names = list(measures("counts"))
-    wide = cutoffs.groupBy("stratum").pivot("rule", names).agg(F.min("cutoff")).toDF("_stratum", *(f"_{n}" for n in names))
     over = [F.coalesce(value >= F.col(f"_{name}"), F.lit(False)) for name, value in measures("counts").items()]
-    joined = judged.join(wide, judged["stratum"].eqNullSafe(wide["_stratum"]), "left")
+    # One small row a stratum, put together by the driver; a shuffle would send
+    # all texts of a stratum to one task.
+    joined = judged.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
     joined = joined.withColumn("base_failed", base_failed("counts"))
     rejected = F.col("base_failed")
     for x in over:
