@@ -84,32 +84,27 @@ def late_arrivals(tables: dict[str, DataFrame], late_hours: int = 12) -> DataFra
     """Per table and session: rows, first arrival, rows later than
     ``late_hours`` after it, and the largest delay in hours.
 
-    The first arrival is a per-session aggregate joined back, so counting
-    late rows needs no window over a whole session.
+    Rows are counted per session and arrival time first.  Both the first
+    arrival and the late rows come from these counts, so a table is read once
+    and a large session meets the join as its few arrival times.
     """
     parts = []
     for name, df in tables.items():
-        first = df.groupBy(*SK).agg(
+        arrivals = df.groupBy(*SK, "received_at").agg(F.count(F.lit(1)).alias("_n"))
+        sessions = arrivals.groupBy(*SK).agg(
+            F.sum("_n").alias("rows"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("_last"),
         )
+        is_late = F.col("received_at") > F.col("first_received") + F.expr(f"INTERVAL {late_hours} HOURS")
         late = (
-            df.select(*SK, "received_at")
-            .join(first.select(*SK, "first_received"), SK, "inner")
-            .groupBy(*SK)
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count(
-                    F.when(
-                        F.col("received_at") > F.col("first_received") + F.expr(f"INTERVAL {late_hours} HOURS"),
-                        1,
-                    )
-                ).alias("late_rows"),
-            )
+            arrivals.join(sessions, SK, "inner")
+            .groupBy(*SK, "rows", "first_received", "_last")
+            .agg(F.sum(F.when(is_late, F.col("_n")).otherwise(0)).alias("late_rows"))
         )
         delay = (F.unix_micros("_last") - F.unix_micros("first_received")).cast("double") / F.lit(3.6e9)
         parts.append(
-            late.join(first, SK, "inner").select(
+            late.select(
                 F.lit(name).alias("table_name"),
                 *SK,
                 "rows",
