@@ -122,7 +122,8 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
 
     ``same`` says that the whole stretch recurs.  ``open`` picks one suffix of
     each distinct stretch where several share a leading token: some of their
-    windows may still be equal.
+    windows may still be equal.  Equal stretches are counted before they are
+    sorted, so a passage with any number of copies takes one place in its range.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,33 +131,27 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
         if not held:
             return
         table = pa.Table.from_batches(held)
-        lead, whole = (table[n].to_numpy() for n in ("lead", "whole"))
-        order = multikey_order(lead, whole)
-        lead, whole = lead[order], whole[order]
-        new_lead = np.concatenate(([True], lead[1:] != lead[:-1]))
-        new_whole = new_lead | np.concatenate(([True], whole[1:] != whole[:-1]))
-        same = ~new_whole | ~np.append(new_whole[1:], True)
-        group = np.cumsum(new_lead) - 1
-        open_ = new_whole & (np.bincount(group, new_whole)[group] > 1)
+        order = multikey_order(*(table[n].to_numpy() for n in ("lead", "whole")))
+        lead = table["lead"].to_numpy()[order]
+        alike = lead[1:] == lead[:-1]
+        open_ = np.concatenate(([False], alike)) | np.concatenate((alike, [False]))
         # The first and last suffix may have their like in another range.
         end = np.zeros(len(order), bool)
         end[[0, -1]] = True
-        keep = np.flatnonzero(same | open_ | end)
+        keep = np.flatnonzero(open_ | end | (table["copies"].to_numpy()[order] > 1))
         part = pa.array(np.full(len(keep), TaskContext.get().partitionId(), np.int32), mask=~end[keep])
-        found = table.take(pa.array(order[keep]))
-        for name, column in (("same", pa.array(same[keep])), ("open", pa.array(open_[keep])), ("part", part)):
-            found = found.append_column(name, column)
+        found = table.take(pa.array(order[keep])).append_column("open", pa.array(open_[keep])).append_column("part", part)
         yield from found.to_batches()
 
-    found = suffixes.repartitionByRange("lead", "whole").mapInArrow(compare, f"{_ROW}, same boolean, open boolean, part int")
+    place = ["key", "anchor", "low", "high"]
+    stretches = suffixes.groupBy("lead", "whole").agg(*(F.first(c).alias(c) for c in place), F.count("*").alias("copies"))
+    found = stretches.select(*_NAMES, "copies").repartitionByRange("lead", "whole").mapInArrow(compare, f"{_ROW}, copies long, open boolean, part int")
     found = stored(found, "suffixes")
     ends = found.where("part is not null")  # two a range at most
-    leads = ends.groupBy("lead").agg((F.count_distinct("part") > 1).alias("lead_across"))
-    wholes = ends.groupBy("lead", "whole").agg((F.count_distinct("part") > 1).alias("whole_across"))
-    ends = ends.join(leads, "lead").join(wholes, ["lead", "whole"])
-    ends = ends.withColumn("open", F.expr("open or lead_across")).withColumn("same", F.expr("same or whole_across"))
-    columns = ["key", "anchor", "low", "high", "same", "open"]
-    return found.where("part is null").select(columns).union(ends.where("same or open").select(columns))
+    across = ends.groupBy("lead").agg((F.count_distinct("part") > 1).alias("across"))
+    open_ = found.where("part is null and open").select(place).union(ends.join(across, "lead").where("open or across").select(place))
+    same = suffixes.join(found.where("copies > 1").select("lead", "whole"), ["lead", "whole"], "left_semi").select(place)
+    return same.select("*", F.lit(True).alias("same"), F.lit(False).alias("open")).union(open_.select("*", F.lit(False), F.lit(True)))
 
 
 def covered(low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
