@@ -7,8 +7,8 @@ training documents, with that fold's own counts deleted.
 
 The corpus is kept as coded chunks of whole documents.  Each chunk asks for the
 counts of its distinct words and word pairs in sorted lists, one for each range
-of keys; a range adds up all lists and answers each.  A frequent word so costs
-one entry a chunk, however many documents hold it.
+of keys that it has; a range adds up all lists and answers each.  A frequent word
+so costs one entry a chunk, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -110,11 +110,12 @@ def count_table(corpus: DataFrame, ranges: int) -> DataFrame:
                 asked = {_WORDS: (keys, np.bincount(token, minlength=len(keys))), _PAIRS: np.unique(pairs, return_counts=True)}
                 for kind, (names, counts) in asked.items():
                     cuts = np.searchsorted(names, splits)
-                    parts = list(zip(np.split(names, cuts), np.split(counts.astype(np.uint32), cuts), strict=True))
+                    lists = enumerate(zip(np.split(names, cuts), np.split(counts.astype(np.uint32), cuts), strict=True))
+                    places, parts = zip(*((i, x) for i, x in lists if len(x[0])), strict=True)
                     n = len(parts)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.full(n, kind, np.int32)), pa.array(np.arange(n, dtype=np.int32)), pa.array([chunk.as_py()] * n), pa.array([role.as_py()] * n, pa.int32()),
+                            pa.array(np.full(n, kind, np.int32)), pa.array(places, pa.int32()), pa.array([chunk.as_py()] * n), pa.array([role.as_py()] * n, pa.int32()),
                             pa.array([packed(np.diff(k, prepend=np.uint64(0))) for k, _ in parts], pa.binary()), pa.array([packed(c) for _, c in parts], pa.binary()),
                         ],
                         ["kind", "part", "chunk", "role", "keys", "counts"],
@@ -193,9 +194,10 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     ``base_score`` (add-one unigrams) and ``score``, both log10.
     """
     corpus = stored(coded_corpus(docs.select("doc_id", "text", role.cast("int").alias("role"))), "coded-corpus")
-    sizes = corpus.agg(F.count("*"), F.sum(F.when(F.col("role") != HELD_OUT, F.col("n_tokens"))), F.sum(F.when(F.col("role") == COUNTED, F.col("n_tokens"))))
-    chunks, total, less = (x or 0 for x in sizes.first())
-    counts = stored(count_table(corpus, max(8, chunks)), "ngram-counts")
+    sizes = corpus.agg(F.sum("n_tokens"), F.sum(F.when(F.col("role") != HELD_OUT, F.col("n_tokens"))), F.sum(F.when(F.col("role") == COUNTED, F.col("n_tokens"))))
+    tokens, total, less = (x or 0 for x in sizes.first())
+    # By tokens, not by chunks: these are many and small where the input has many small files.
+    counts = stored(count_table(corpus, max(8, tokens // CHUNK_TOKENS)), "ngram-counts")
     distinct = counts.where(f"chunk is null and kind = {_WORDS}").agg(F.sum("distinct")).first()[0] or 0
     answers = counts.where("chunk is not null")
 
