@@ -4,6 +4,9 @@ The best segmentation of a text has the largest sum of piece scores.  An
 Aho-Corasick automaton over all pieces reads the text once; at each character
 its output links name every piece that ends there, and each of these may improve
 the best score known for that position.
+
+Scores decide, as in a unigram model.  For a file of a BPE model the ids decode to
+the same text, but they are not those that its merges give.
 """
 
 from __future__ import annotations
