@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs keep a promise.
 
 Each rule rejects documents whose value of a measure reaches a cutoff.  The
-cutoffs are chosen on labelled documents, separately for every stratum: going
-down from the mildest, a cutoff is admitted as long as an exact binomial upper
-bound on the share of good documents it rejects stays within its part of the
-allowed risk.  The confidence is divided by the number of rules and strata
-(Bonferroni); cutoffs of one rule are tested in a fixed order, which needs no
-further correction.
+cutoffs are chosen on labelled documents, separately for every stratum.  They
+are lowered one at a time, in an order that only bad and unlabelled documents
+decide, and what all rules reject together is tested after each step: the order
+goes on as long as an exact binomial upper bound on the share of good documents
+rejected stays within the allowed risk.  Tests in an order that the tested
+documents did not shape need no correction; the confidence is divided by the
+number of strata tested (Bonferroni).  With a risk of 2 % and a doubt of 5 %, a
+stratum needs 149 good documents if it is the only one and 217 if it is one of
+four; with fewer, only the base rule works there.
 """
 
 from __future__ import annotations
@@ -135,6 +138,35 @@ def choose_cutoff(bins: dict[int, tuple[int, int]], good: int, risk: float, doub
     return best
 
 
+def severities(values: dict[str, dict[int, tuple[int, int]]]) -> dict[tuple[str, int], int]:
+    """The place of each rule's values in the common order, the worst highest; 0
+    for values that no cutoff is to reach.
+
+    ``values`` has (bad, unlabelled) documents by rule and value.  A cutoff is
+    worth the share of bad documents among those that it rejects, less where
+    these are few; the way down to a rule's best cutoff comes before all that is
+    worth less.
+    """
+    steps = []
+    for place, (rule, counts) in enumerate(values.items()):
+        cutoffs = sorted((v for v, n in counts.items() if any(n)), reverse=True)
+        bad, total = (np.cumsum([f(counts[v]) for v in cutoffs]) for f in (lambda n: n[0], sum))
+        worth = np.maximum.accumulate((bad / (total + 10))[::-1])[::-1]
+        steps += [(-w, place, -v, rule) for w, v in zip(worth.tolist(), cutoffs, strict=True) if w > 0]
+    known = {(rule, -value): len(steps) - i for i, (_, _, value, rule) in enumerate(sorted(steps))}
+    found = {}
+    for rule, counts in values.items():
+        reached = 0
+        for value in sorted(counts):
+            found[rule, value] = reached = known.get((rule, value), reached)
+    return found
+
+
+def strata_tested(good: list[int], risk: float, doubt: float) -> int:
+    """How many strata have enough good documents for a cutoff, sharing the doubt."""
+    return max((k for k, n in enumerate(sorted(good, reverse=True), 1) if (1 - risk) ** n <= doubt / k), default=1)
+
+
 def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.05) -> DataFrame:
     """A row per stratum with the cutoff of each rule, null for none.
 
@@ -144,20 +176,31 @@ def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt:
     good documents that all rules together may reject in a stratum.
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), v.alias("value")) for k, v in measures("counts").items())))
-    held = judged.where(~base_failed("counts")).join(labels, "doc_id").select("stratum", "quality", pairs.alias("m"))
-    table = held.groupBy("stratum", "m.rule", "m.value").agg(F.sum(F.expr("int(quality > 0)")), F.sum(F.expr("int(quality <= 0)")))
-    bins: dict = defaultdict(dict)
-    for stratum, rule, value, good, bad in table.collect():  # at most 1,001 values a rule and stratum
-        bins[stratum, rule][value] = (good, bad)
     rules = list(measures("counts"))
-    found: dict = defaultdict(dict)
-    for (stratum, rule), values in bins.items():
-        good = sum(x[0] for x in values.values())
-        cutoff = choose_cutoff(values, good, risk / len(rules), doubt / len(bins))
-        found[stratum][rule] = cutoff
+    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), v.alias("value")) for k, v in measures("counts").items())))
+    held = judged.where(~base_failed("counts")).join(labels, "doc_id", "left").select("doc_id", "stratum", "quality", pairs.alias("m")).select("*", "m.*")
+    table = held.groupBy("stratum", "rule", "value").agg(F.count_if(F.col("quality") <= 0), F.count_if(F.col("quality").isNull()))
+    values: dict = defaultdict(lambda: {rule: {} for rule in rules})
+    for stratum, rule, value, bad, unlabelled in table.collect():  # at most 1,001 values a rule and stratum
+        values[stratum][rule][value] = (bad, unlabelled)
+    order = {stratum: severities(x) for stratum, x in values.items()}
+
     kind = judged.schema["stratum"].dataType.simpleString()
-    rows = [(stratum, *(cutoffs.get(r) for r in rules)) for stratum, cutoffs in found.items()]
+    places = judged.sparkSession.createDataFrame(
+        [(stratum, *step, place) for stratum, x in order.items() for step, place in x.items()], f"_stratum {kind}, _rule string, _value int, place int"
+    )
+    same = F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("rule") == F.col("_rule")) & (F.col("value") == F.col("_value"))
+    worst = held.where("quality is not null").join(F.broadcast(places), same).groupBy("stratum", "doc_id").agg(F.max("place").alias("place"), F.min("quality").alias("quality"))
+    bins: dict = defaultdict(dict)
+    for stratum, place, good, bad in worst.groupBy("stratum", "place").agg(F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)).collect():
+        bins[stratum][place] = (good, bad)
+    totals = {stratum: sum(good for good, _ in x.values()) for stratum, x in bins.items()}
+    share = doubt / strata_tested(list(totals.values()), risk, doubt)
+    rows = []
+    for stratum, x in bins.items():
+        least = choose_cutoff(x, totals[stratum], risk, share)
+        reached = [[v for (r, v), place in order[stratum].items() if r == rule and least is not None and place >= least] for rule in rules]
+        rows.append((stratum, *(min(x, default=None) for x in reached)))
     return judged.sparkSession.createDataFrame(rows, ", ".join([f"_stratum {kind}", *(f"_{r} int" for r in rules)]))
 
 

@@ -159,6 +159,25 @@ def test_shared_lines_stay_in_one_document_only(spark, empty):
     assert found[0].text == rows[0][1] and found[0].removed_lines == 0
     assert all(found[i].text == f"own {i}\nfew {i % 3}\n\nend {i}" and found[i].removed_lines == 1 for i in range(1, 12))
     assert found[50].text is None and found[51].text == ""
+def test_rules_work_in_strata_with_few_labels(spark):
+    # Made-up counts: bad documents have many symbols or many repeated lines, good ones few.
+    rows, labels = [], []
+    for lang, good in (("de", 300), ("en", 2000), ("es", 250), ("fr", 300), (None, 100)):
+        for i in range(2 * good):
+            bad = i % 10 == 0
+            symbols, lines = (0, i % 3) if not bad else (60 + i % 7, 0) if i % 20 else (0, 8)
+            rows.append((len(rows), lang, (100, 500, symbols, 10, lines, 0)))
+            labels += [(len(rows) - 1, int(not bad))] if i % 9 < 5 else []
+    judged = spark.createDataFrame(rows, "doc_id long, stratum string, counts struct<n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long>")
+    cutoffs = quality.fit_cutoffs(judged, spark.createDataFrame(labels, "doc_id long, quality int"))
+    kept = collections.defaultdict(set)
+    for r in quality.with_verdict(judged, cutoffs).collect():
+        kept[r.stratum, r.counts.n_symbols > 50 or r.counts.n_dup_lines == 8].add(r.kept)
+    for lang in ("de", "en", "es", "fr"):
+        assert kept[lang, True] == {False} and kept[lang, False] == {True}
+    assert kept[None, True] == {True}  # about 100 good labels cannot bear the promise
+
+
     assert boilerplate.remove_boilerplate(docs, min_sites=13).where("removed_lines > 0").count() == 0
     assert boilerplate.remove_boilerplate(empty).count() == 0
 
