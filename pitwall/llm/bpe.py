@@ -3,13 +3,17 @@
 Such a vocabulary never merges across certain places in a text: where a letter
 meets a non-letter, or a visible character meets white space.  Texts are cut
 there, each distinct unit is encoded by the library once, and the ids are put
-together from a bounded table of units that a worker process keeps.
+together from a bounded table of units that a worker process keeps.  A token
+added to the vocabulary, such as an end-of-text mark, is a unit of its own where
+a text spells it out.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -164,10 +168,23 @@ class Encoder(UnitEncoder):
 
         super().__init__()
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        added = self.library.get_added_tokens_decoder().values()
+        if any(x.lstrip or x.rstrip or x.single_word for x in added):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self.added = sorted((x.content.encode() for x in added), key=len, reverse=True)
+        self.spelled = re.compile(b"|".join(map(re.escape, self.added)))
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return unit_starts(data, offsets)
+        starts, whole = unit_starts(data, offsets), data.tobytes()
+        if not any(x in whole for x in self.added):
+            return starts
+        cut = np.zeros(len(data) + 1, bool)
+        cut[starts] = True
+        for a, b in pairwise(offsets.tolist()):
+            for found in self.spelled.finditer(whole, a, b):
+                cut[found.start() : found.end()] = False
+                cut[[found.start(), found.end()]] = True
+        return np.flatnonzero(cut[:-1])
 
     def encode_units(self, units: list[str]) -> list[list[int]]:
         return [x.ids for x in self.library.encode_batch_fast(units, add_special_tokens=False)]

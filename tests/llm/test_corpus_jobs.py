@@ -7,11 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import ans, boilerplate, chunks, language_model, packing, pieces, quality, simhash, suffixes, tokenfile, topk
-from pitwall.llm.bpe import vocabulary_file
+from pitwall.llm.bpe import encoder, vocabulary_file
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, start string, key string"
@@ -48,9 +49,7 @@ def empty(spark):
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
 
 
 def expected_ids(tokenizer, text):
@@ -70,6 +69,14 @@ def test_token_files_come_back_as_the_library_encodes(spark, docs, empty, tokeni
     assert tokenfile.read_token_ids(spark, f"{scratch}/none").count() == 0
 
 
+def test_added_tokens_are_found_where_a_text_spells_them_out(tokenizer):
+    mark = "<|endoftext|>"
+    texts = [f"a {mark} b", f"a{mark}'s", f" {mark}{mark} \n", "<|endof", "text|> b", mark, "", f"é \n {mark}x1", f"<|endof{mark}"]
+    for row, lengths, ids in encoder(vocabulary_file("byte_bpe_50k.json")).encode(pa.array(texts)):
+        found = [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert row == 0 and found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("n", [1, 255, 65536, 65537, 300_000])
 def test_entropy_coder_restores_ids_and_notices_damage(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 50_000).astype(np.uint32)
