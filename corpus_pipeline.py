@@ -17,6 +17,9 @@ from pitwall.llm.quality import keep_good
 from pitwall.llm.simhash import simhash_components
 from pitwall.llm.suffixes import cut_repeats, text_key
 
+#: Bytes that 99 of 100 passages of 51 words have at least; half of them have 314.
+PASSAGE_BYTES = 230
+
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """``docs`` with a new text and its length."""
@@ -42,8 +45,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 400 bytes that still recur."""
-    cut = cut_repeats(docs).select(F.col("key").alias("_key"), F.col("kept_text").alias("_kept"))
+    """Cut passages of over 50 words that still recur."""
+    cut = cut_repeats(docs, PASSAGE_BYTES).select(F.col("key").alias("_key"), F.col("kept_text").alias("_kept"))
     joined = docs.withColumn("_own", text_key()).join(cut, F.col("_own") == F.col("_key"), "left")
     return _with_text(joined, F.coalesce("_kept", "text"), docs.columns)
 

@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import SpanHash, mix, runs, slices
 
-#: Positions among which a window's anchor is chosen; a power of two.
-CHOICES = 256
 #: Windows of a stretch after the first and the second division.
 NARROWER = (16, 1)
 
@@ -37,17 +35,23 @@ _ROW = "key long, anchor int, low int, high int, lead long, whole long"
 _NAMES = ["key", "anchor", "low", "high", "lead", "whole"]
 
 
+def choices(length: int) -> int:
+    """Positions among which a window's anchor is chosen, a power of two.  Fewer
+    for short windows, whose anchors are still to name a good part of them."""
+    return 256 if length >= 300 else 128 if length >= 150 else 16
+
+
 def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, SpanHash]:
     """The anchors of all windows inside single texts, with the first and last
     window start that each has."""
     hashed = SpanHash(data)
-    lead = length - CHOICES + 1
+    lead = length - choices(length) + 1
     if len(data) < length:
         return (*(np.zeros(0, np.int64),) * 3, hashed)
     at = np.arange(len(data) - lead + 1)
     best = (mix((hashed.sums[lead:] - hashed.sums[: len(at)]) * hashed.down[: len(at)]) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     span = 1
-    while span < CHOICES:
+    while span < choices(length):
         best = np.minimum(best[:-span], best[span:])
         span *= 2
     starts = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets))[: len(best)] >= np.arange(len(best)) + length)
@@ -78,7 +82,7 @@ def text_suffixes(keyed: DataFrame, length: int) -> DataFrame:
             keys = batch.column(0).to_numpy()
             for row, _, data, offsets in slices(batch.column(1)):
                 anchor, low, high, hashed = anchored_windows(data, offsets, length)
-                lead, whole = tokens(hashed, anchor, low, high, (anchor, anchor + length - CHOICES + 1), length)
+                lead, whole = tokens(hashed, anchor, low, high, (anchor, anchor + length - choices(length) + 1), length)
                 of = np.searchsorted(offsets, low, side="right") - 1
                 yield _rows(keys[row + of], *(x - offsets[of] for x in (anchor, low, high)), lead, whole)
 

@@ -198,7 +198,30 @@ def test_repeated_passages_go_but_for_the_first(docs, empty):
     assert chunks.remove_repeats(empty).count() == 0
 
 
-@pytest.mark.parametrize("length", [400, 300])
+def test_repeated_rows_and_ids_lose_no_text(spark, docs):
+    single = {r.doc_id: r for r in chunks.remove_repeats(docs.dropDuplicates(["doc_id"])).collect()}
+    twice = chunks.remove_repeats(docs.union(docs)).collect()
+    assert len(twice) == 2 * (len(TEXTS) + 1) and all(r == single[r.doc_id] for r in twice)
+    rows = [(None, TEXTS[i]) for i in range(2, 12)] + [(7, TEXTS[i]) for i in range(12, 22)] + [(None, TEXTS[33]), (None, TEXTS[33])]
+    found = chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, t) for i, t in rows)
+    assert all(r.removed_bytes == 0 for r in found)
+
+
+def test_shared_passages_of_51_words_are_found_in_any_context(spark):
+    draw = random.Random(12)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 8)))
+    text = lambda n: " ".join(word() for _ in range(n))
+    rows = []
+    for i in range(1000):
+        passage = text(51)
+        rows += [(i, f"{text(40)} {passage} {text(40)}"), (1000 + i, f"{text(30)} {passage} {text(50)}")]
+    found = chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.removed_bytes == 0 for r in found if r.doc_id < 1000)
+    assert sum(r.removed_bytes >= 128 for r in found) >= 998
+
+
+@pytest.mark.parametrize("length", [400, 300, 230])
 def test_long_repeats_are_cut_exactly(docs, empty, length):
     rows = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
     seen = collections.Counter(b[i : i + length] for b in [*rows.values(), rows[3]] for i in range(len(b) - length + 1))
@@ -288,6 +311,18 @@ def test_pipeline_runs_every_stage(spark, docs, scratch):
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
         if k == len(corpus_pipeline.STAGES) - 1:
             assert table.columns == columns and table.count() > 10
+def test_passages_of_51_words_are_cut_from_a_corpus(spark, scratch):
+    import corpus_pipeline
+
+    draw = random.Random(3)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 7))) for _ in range(n))
+    passages = [text(51) for _ in range(20)]
+    rows = [(i, f"{text(80)} {passages[i % 20]} {text(80)}", None) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.passage_dedup(spark, docs, scratch).collect()
+    assert len(found) == 40 and all(passages[r.doc_id % 20][10:-10] not in r.text and 900 < r.n_chars < 1100 for r in found)
+
+
         stage(spark, table, scratch).write.parquet(f"{scratch}/stage-{k}")
         table = spark.read.parquet(f"{scratch}/stage-{k}")
     assert table.select("doc_id").distinct().count() > 10
