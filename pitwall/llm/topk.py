@@ -79,8 +79,12 @@ def _rows(query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> pa.RecordBat
 
 
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """The k best rows of each query, ties to the smaller id."""
-    order = np.lexsort((vec, -score, query))
+    """The k best rows of each query, ties to the smaller id; an id counts once,
+    with its best score."""
+    order = np.lexsort((-score, vec, query))
+    again = (query[order][1:] == query[order][:-1]) & (vec[order][1:] == vec[order][:-1])
+    order = order[np.concatenate(([True], ~again))[: len(order)]]
+    order = order[np.lexsort((vec[order], -score[order], query[order]))]
     opens = np.concatenate(([True], query[order][1:] != query[order][:-1]))
     place = np.arange(len(order)) - np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
     return order[place < k]
@@ -92,7 +96,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
     Components x count as floor(scale * x); scores are whole and must fit a long.
     Rows with the query's own ``vec_id`` are no candidates for it.  Returns
     ``query_id``, ``rank``, ``vec_id`` and ``score``; fewer rows where there are
-    fewer candidates.
+    fewer candidates.  Rows that share a ``vec_id`` are one item, as query and as
+    candidate: it takes one place, with the best score of any of its vectors.
     """
     rows = vectors.where("vec_id is not null").select("vec_id", "embedding", F.lit(None).cast("long").alias("cutoff"))
     candidates = stored(_blocks(rows, CANDIDATES, scale), "vector-blocks").select(F.col("ids").alias("row_ids"), F.col("vectors").alias("rows"))
@@ -130,15 +135,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
                 yield _rows(query[keep], vec[keep], score[keep])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
     kind = "query_id long, vec_id long, score long"
-    asked = rows.where(is_query)
+    asked = rows.where(is_query).distinct()
     # Blocks of the stated queries meet every block of rows.
-    found = _blocks(asked, QUERIES, scale).crossJoin(candidates).mapInArrow(gather, kind)
-    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    found = ranked(_blocks(asked, QUERIES, scale).crossJoin(candidates).mapInArrow(gather, kind))
     cutoffs = found.groupBy("query_id").agg(F.expr(f"if(count(*) = {k}, min(score), null)").alias("cutoff"))
     asked = stored(asked.drop("cutoff").join(cutoffs, F.col("vec_id") == F.col("query_id"), "left"), "cutoffs")
-    found = _blocks(asked, QUERIES, scale).crossJoin(candidates).mapInArrow(resolve, kind)
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked(_blocks(asked, QUERIES, scale).crossJoin(candidates).mapInArrow(resolve, kind)).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

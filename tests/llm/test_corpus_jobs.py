@@ -258,6 +258,16 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vector_ids_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *((i, [float(i), 1.0]) for i in range(1, 9)), (3, [20.0, 0.0])]
+    vectors = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")
+    found = topk.top_k(vectors, F.col("vec_id") == 0, scale=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 20), (8, 8), (7, 7), (6, 6), (5, 5)]
+    # As a query, an item with two vectors finds what either of them is close to.
+    found = topk.top_k(vectors, F.col("vec_id") == 3, k=2, scale=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(8, 160), (7, 140)]
+
+
 def test_fingerprints_within_reach_share_a_component(spark, docs, empty):
     rows = {r.doc_id: r for r in simhash.simhash_components(docs).collect()}
     prints = {i: r.fingerprint for i, r in rows.items()}
