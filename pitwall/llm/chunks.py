@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import stored, whole_texts
-from pitwall.llm.textscan import slices
+from pitwall.llm.components import whole_texts
+from pitwall.llm.suffixes import text_key
+from pitwall.llm.textscan import SpanHash, slices
 
 #: A cut needs this many zero bits, so chunks are about 2 ** CUT_BITS bytes
 #: longer than the shortest ones allowed.
@@ -60,47 +60,45 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``size`` (bytes) and the 128-bit digest, as two
-    longs, of every chunk.  Null and empty texts have none."""
+    """``key`` (``text_key`` of the row), ``doc_id``, ``start``, ``size`` (bytes)
+    and ``name``, a 64-bit hash, of every chunk.  Null and empty texts have none."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in slices(batch.column(1)):
+            for row, _, data, offsets in slices(batch.column(2)):
+                hashed = SpanHash(data)
                 ends = chunk_ends(data, offsets)
                 if not len(ends):
                     continue
                 starts = np.concatenate(([0], ends[:-1]))
                 of = np.searchsorted(offsets, starts, side="right") - 1
-                whole = data.tobytes()
-                digests = b"".join([xxhash.xxh3_128_digest(whole[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
-                high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-                columns = [(starts - offsets[of]).astype(np.int32), (ends - starts).astype(np.int32), high.copy(), low.copy()]
+                names = hashed(starts, ends)
+                rows = pa.array(of + row)
+                columns = [(starts - offsets[of]).astype(np.int32), (ends - starts).astype(np.int32), names.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(of + row)), *map(pa.array, columns)], ["doc_id", "start", "size", "high", "low"]
+                    [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, columns)], ["key", "doc_id", "start", "size", "name"]
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return whole_texts(docs).select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, start int, size int, high long, low long")
+    return whole_texts(docs).select(text_key().alias("key"), "doc_id", "text").mapInArrow(split, f"key long, doc_id {kind}, start int, size int, name long")
 
 
-def repeated_runs(hits: list[tuple], least: int) -> list[tuple[int, int, bool]]:
-    """Runs (start, end, first) of adjoining repeated chunks of one document that
-    span ``least`` bytes or more; ``first`` runs are kept.
+def repeated_runs(hits: list[tuple[int, int, bool]], least: int) -> list[tuple[int, int, bool]]:
+    """Parts (start, end, kept) of one document in runs of adjoining repeated
+    chunks that span ``least`` bytes or more.
 
-    ``hits`` are (start, size, high, low, keeper).  A chunk that the document
-    keeps is kept where it first occurs.
+    ``hits`` are (start, size, first).  A part goes if ``least`` bytes of it in a
+    row occur before; a stock phrase inside a passage that is new here stays.
     """
-    found: list[list] = []
-    seen = set()
-    for start, size, high, low, keeper in sorted(hits):
-        first = keeper and (high, low) not in seen
-        seen.add((high, low))
-        if found and found[-1][1] == start:
-            found[-1][1] = start + size
-            found[-1][2].append((start, start + size, first))
+    runs: list[list[list]] = []
+    for start, size, first in sorted(hits):
+        if not runs or runs[-1][-1][1] != start:
+            runs.append([[start, start + size, first]])
+        elif runs[-1][-1][2] == first:
+            runs[-1][-1][1] = start + size
         else:
-            found.append([start, start + size, [(start, start + size, first)]])
-    return [part for a, b, parts in found if b - a >= least for part in parts]
+            runs[-1].append([start, start + size, first])
+    return [(a, b, first or b - a < least) for run in runs if run[-1][1] - run[0][0] >= least for a, b, first in run]
 
 
 def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
@@ -110,13 +108,19 @@ def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
     Returns ``doc_id``, ``text``, ``repeated_bytes`` (in passages found more than
     once, first ones included) and ``removed_bytes``.  Only passages whose
     repeated chunks add up to ``least`` bytes count, which leaves stock phrases
-    alone.  Rows with the same id count as one document; null texts become empty.
+    alone.
+
+    Repeated rows count as one document, and each of them comes back alike.
+    Different texts with the same id are documents of their own; a null id is
+    the smallest.  Null texts become empty.  Texts are cut into chunks twice, to
+    count and to find them, which spares a stored table of all chunks.
     """
-    chunks = stored(text_chunks(docs), "chunks")
-    shared = chunks.groupBy("high", "low").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    hits = chunks.join(shared, ["high", "low"]).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list(F.struct("start", "size", "high", "low", F.col("doc_id").eqNullSafe(F.col("first")).alias("keeper"))).alias("hits")
-    )
+    place = F.struct("doc_id", "key", "start")
+    shared = text_chunks(docs).groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    shared = shared.select("name", F.col("first.key").alias("_key"), F.col("first.start").alias("_start"))
+    first = (F.col("key") == F.col("_key")) & (F.col("start") == F.col("_start"))
+    hits = text_chunks(docs).select("key", "start", "size", "name").join(shared, "name").groupBy(F.col("key").alias("_own"))
+    hits = hits.agg(F.collect_set(F.struct("start", "size", first.alias("first"))).alias("hits"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,20 +129,20 @@ def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
                 text = (text.as_py() or "").encode()
                 runs = repeated_runs([tuple(x.values()) for x in found.as_py()], least) if found.is_valid else []
                 kept, last = [], 0
-                for a, b, first in runs:
-                    if not first:
+                for a, b, keeps in runs:
+                    if not keeps:
                         kept.append(text[last:a])
                         last = b
                 texts.append(b"".join([*kept, text[last:]]).decode("utf-8", "replace"))
                 repeated.append(sum(b - a for a, b, _ in runs))
-                removed.append(sum(b - a for a, b, first in runs if not first))
+                removed.append(sum(b - a for a, b, keeps in runs if not keeps))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(repeated, pa.int64()), pa.array(removed, pa.int64())],
                 ["doc_id", "text", "repeated_bytes", "removed_bytes"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.select("doc_id", "text").join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select("doc_id", "text", "hits")
+    joined = docs.select("doc_id", "text", text_key().alias("key")).join(hits, F.col("key") == F.col("_own"), "left").select("doc_id", "text", "hits")
     return joined.mapInArrow(cut, f"doc_id {kind}, text string, repeated_bytes long, removed_bytes long")
 
 
