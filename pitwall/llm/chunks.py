@@ -1,7 +1,9 @@
 """Removal of repeated passages by content-defined chunking.
 
-A gear rolling hash of the last 32 bytes decides where texts are cut, so an
-insertion moves only the cuts next to it.  Chunks are compared by digest; of a
+Texts are cut where the hash of the next bytes is the smallest among ``REACH``
+neighbouring places, so an insertion moves only the cuts next to it, and a
+passage that two texts share is cut alike in both but for less than ``REACH``
+bytes and a hashed stretch at its ends.  Chunks are compared by hash; of a
 passage whose chunks occur elsewhere, only the first document keeps it.
 """
 
@@ -16,63 +18,54 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import whole_texts
 from pitwall.llm.suffixes import text_key
-from pitwall.llm.textscan import SpanHash, slices
+from pitwall.llm.textscan import SpanHash, mix, slices
 
-#: A cut needs this many zero bits, so chunks are about 2 ** CUT_BITS bytes
-#: longer than the shortest ones allowed.
-CUT_BITS = 6
-SHORTEST, LONGEST = 16, 1024
+#: Places of which the one with the smallest hash becomes a cut; a power of two.
+#: Chunks have half as many bytes on average and no more than that, except in
+#: text that repeats one short pattern.
+REACH = 64
+#: Bytes after a place that its hash covers.
+HASHED = 16
 
-_GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint64).astype(np.uint32)
 
-
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """For each byte, the sum of the last 32 bytes' codes, each shifted by its
-    distance; built in five doublings."""
-    rolling = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
-        moved = rolling.copy()
-        moved[shift:] += rolling[:-shift] << np.uint32(shift) if shift < len(data) else 0
-        rolling = moved
-    return rolling
-
-
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def chunk_ends(data: np.ndarray, offsets: np.ndarray, hashed: SpanHash) -> np.ndarray:
     """Ends of all chunks of some texts, none across texts or inside a character."""
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = gear_hash(data) >> np.uint32(32 - CUT_BITS) == 0
-    cut[:-1] &= (data & 0xC0) != 0x80
-    found: list[int] = []
-    candidates = np.flatnonzero(cut)
-    bounds = np.searchsorted(candidates, offsets, side="right")
-    for a, b, i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        last = a
-        for end in [*candidates[i:j].tolist(), b]:
-            while end - last > LONGEST:
-                last += LONGEST
-                while last > a and data[last] & 0xC0 == 0x80:
-                    last -= 1
-                found.append(last)
-            if end - last >= SHORTEST and end < b or end == b > last:
-                found.append(end)
-                last = end
-    return np.array(found, np.int64)
+    ends = offsets[1:][np.diff(offsets) > 0]
+    if len(data) < REACH + HASHED:
+        return ends
+    at = np.arange(len(data) - HASHED + 1)
+    high = np.uint64(0xFFFFFFFF00000000)
+    names = mix((hashed.sums[HASHED:] - hashed.sums[: len(at)]) * hashed.down[: len(at)]) & high
+    names[(data[: len(at)] & 0xC0) == 0x80] = high
+    best = names | at.astype(np.uint64)
+    span = 1
+    while span < REACH:
+        best = np.minimum(best[:-span], best[span:])
+        span *= 2
+    inside = np.repeat(offsets[1:], np.diff(offsets))[: len(best)] >= np.arange(len(best)) + REACH - 1 + HASHED
+    cuts = np.unique(best[inside] & ~high).astype(np.int64)
+    # A repeated pattern has its smallest hash again and again; the first place will do.
+    fresh = np.concatenate(([True], names[cuts[1:]] != names[cuts[:-1]]))[: len(cuts)]
+    cuts = cuts[fresh & (names[cuts] != high)]
+    return np.union1d(cuts[cuts > 0], ends)
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
     """``key`` (``text_key`` of the row), ``doc_id``, ``start``, ``size`` (bytes)
-    and ``name``, a 64-bit hash, of every chunk.  Null and empty texts have none."""
+    and ``name`` of every chunk.  The name is a 64-bit hash that also covers the
+    bytes that decided on the cut behind it, so that chunks of a few bytes don't
+    match everywhere.  Null and empty texts have none."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in slices(batch.column(2)):
                 hashed = SpanHash(data)
-                ends = chunk_ends(data, offsets)
+                ends = chunk_ends(data, offsets, hashed)
                 if not len(ends):
                     continue
                 starts = np.concatenate(([0], ends[:-1]))
                 of = np.searchsorted(offsets, starts, side="right") - 1
-                names = hashed(starts, ends)
+                names = hashed(starts, np.minimum(ends + HASHED, offsets[of + 1]))
                 rows = pa.array(of + row)
                 columns = [(starts - offsets[of]).astype(np.int32), (ends - starts).astype(np.int32), names.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
@@ -108,7 +101,7 @@ def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
     Returns ``doc_id``, ``text``, ``repeated_bytes`` (in passages found more than
     once, first ones included) and ``removed_bytes``.  Only passages whose
     repeated chunks add up to ``least`` bytes count, which leaves stock phrases
-    alone.
+    alone.  As single chunks are shorter, one false match of hashes cuts nothing.
 
     Repeated rows count as one document, and each of them comes back alike.
     Different texts with the same id are documents of their own; a null id is
