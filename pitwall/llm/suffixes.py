@@ -121,13 +121,15 @@ def multikey_order(*keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def compare_neighbours(suffixes: DataFrame) -> DataFrame:
+def compare_neighbours(suffixes: DataFrame, keep_one: bool = False) -> DataFrame:
     """The suffixes whose leading token recurs.
 
     ``same`` says that the whole stretch recurs.  ``open`` picks one suffix of
     each distinct stretch where several share a leading token: some of their
     windows may still be equal.  Equal stretches are counted before they are
     sorted, so a passage with any number of copies takes one place in its range.
+    With ``keep_one``, the first of equal stretches by ``key`` and place is not
+    ``same``, and it is the one picked.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +150,18 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
         yield from found.to_batches()
 
     place = ["key", "anchor", "low", "high"]
-    stretches = suffixes.groupBy("lead", "whole").agg(*(F.first(c).alias(c) for c in place), F.count("*").alias("copies"))
+    stretches = suffixes.groupBy("lead", "whole")
+    if keep_one:
+        stretches = stretches.agg(F.min(F.struct(place)).alias("_first"), F.count("*").alias("copies")).select("lead", "whole", "_first.*", "copies")
+    else:
+        stretches = stretches.agg(*(F.first(c).alias(c) for c in place), F.count("*").alias("copies"))
     found = stretches.select(*_NAMES, "copies").repartitionByRange("lead", "whole").mapInArrow(compare, f"{_ROW}, copies long, open boolean, part int")
     found = stored(found, "suffixes")
     ends = found.where("part is not null")  # two a range at most
     across = ends.groupBy("lead").agg((F.count_distinct("part") > 1).alias("across"))
     open_ = found.where("part is null and open").select(place).union(ends.join(across, "lead").where("open or across").select(place))
-    same = suffixes.join(found.where("copies > 1").select("lead", "whole"), ["lead", "whole"], "left_semi").select(place)
+    same = suffixes.join(found.where("copies > 1").select("lead", "whole", F.struct(place).alias("_first")), ["lead", "whole"])
+    same = (same.where(F.struct(place) != F.col("_first")) if keep_one else same).select(place)
     return same.select("*", F.lit(True).alias("same"), F.lit(False).alias("open")).union(open_.select("*", F.lit(False), F.lit(True)))
 
 
@@ -166,18 +173,19 @@ def covered(low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray,
     return low[opens], end[np.append(opens[1:], len(low)) - 1]
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, keep_one: bool = False) -> DataFrame:
     """Documents in which strings of ``length`` bytes recur, anywhere in the
     corpus, without the bytes that such strings cover.
 
     Returns ``key`` (``text_key`` of the row), ``kept`` (the remaining UTF-8
     bytes), ``kept_text`` (these without characters cut in two), ``n_removed``
     and ``n_spans``; documents without repeats have no row.
-    Texts are compared as they came, so every copy of a passage goes.  Null and
-    short texts have no such strings; repeated rows are copies of each other.
+    Texts are compared as they came, so every copy of a passage goes.  With
+    ``keep_one``, whatever is cut stays in one place: the first by ``key``, an order
+    that does not depend on the data's.  Null and short texts have no such strings; repeated rows are copies of each other.
     """
     keyed = whole_texts(docs).select(text_key().alias("key"), "text")
-    found = compare_neighbours(stored(text_suffixes(keyed, length), "anchors"))
+    found = compare_neighbours(stored(text_suffixes(keyed, length), "anchors"), keep_one)
     stretch = F.struct("anchor", "low", "high")
     gathered = found.groupBy("key").agg(
         F.collect_list(F.when(F.col("same"), F.struct("low", "high"))).alias("whole"), F.collect_list(F.when(F.col("open"), stretch)).alias("open")
@@ -185,7 +193,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = stored(keyed.dropDuplicates(["key"]).join(gathered, "key"), "repeating-texts")
     repeats, open_ = [texts.select("key", F.explode("whole").alias("w")).select("key", "w.*")], texts.where("size(open) > 0")
     for width in NARROWER:
-        found = compare_neighbours(stored(narrower_suffixes(open_, width, length), "stretches"))
+        found = compare_neighbours(stored(narrower_suffixes(open_, width, length), "stretches"), keep_one)
         repeats.append(found.where("same").select("key", "low", "high"))
         left = found.where("open").groupBy("key").agg(F.collect_list(stretch).alias("open"))
         open_ = texts.select("key", "text").join(left, "key")

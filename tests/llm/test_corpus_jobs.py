@@ -159,6 +159,13 @@ def test_risk_bound_is_exact_and_cutoffs_respect_it():
     assert quality.choose_cutoff({9: (0, 4)}, 20, 0.02, 0.01) is None  # too few labels to promise anything
 
 
+@pytest.mark.parametrize(("good", "tested"), [([190] * 4, 2), ([150] * 50, 1), ([2000, 300, 300, 250, 100], 4), ([100], 0)])
+def test_doubts_of_all_tested_strata_add_up(good, tested):
+    found = quality.strata_tested(dict(enumerate(good)), 0.02, 0.05)
+    assert len(found) == tested
+    assert all((1 - 0.02) ** good[x] <= 0.05 / tested for x in found)
+
+
 def test_rules_work_in_strata_with_few_labels(spark):
     # Made-up counts: bad documents have many symbols or many repeated lines, good ones few.
     rows, labels = [], []
@@ -240,6 +247,18 @@ def test_long_repeats_are_cut_exactly(docs, empty, length):
     assert suffixes.cut_repeats(empty).count() == 0
 
 
+def test_one_copy_of_each_repeat_can_stay(spark):
+    draw = random.Random(6)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passages = [text(draw.randint(230, 900)) for _ in range(30)]
+    rows = [(i, f"{text(300)}[{passages[i % 30]}]{text(300)}") for i in range(120)] + [(200, passages[0] + passages[1]), (201, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", suffixes.text_key())
+    cut = {r.doc_id: r.kept_text for r in suffixes.cut_repeats(docs, 230, keep_one=True).join(docs.select("doc_id", "key"), "key").collect()}
+    kept = [cut.get(i, text) or "" for i, text in rows]
+    assert all(sum(p in t for t in kept) == 1 for p in passages)
+    assert all(t.startswith(rows[i][1][:290]) and t.endswith(rows[i][1][-290:]) for i, t in enumerate(kept[:120]))
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(300, 12)).round(1)
@@ -320,7 +339,21 @@ def test_passages_of_51_words_are_cut_from_a_corpus(spark, scratch):
     rows = [(i, f"{text(80)} {passages[i % 20]} {text(80)}", None) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     found = corpus_pipeline.passage_dedup(spark, docs, scratch).collect()
-    assert len(found) == 40 and all(passages[r.doc_id % 20][10:-10] not in r.text and 900 < r.n_chars < 1100 for r in found)
+    assert len(found) == 40 and all(sum(p in r.text for r in found) == 1 for p in passages)
+    assert sum(r.n_chars < 1100 for r in found) == 20
+
+
+def test_pipeline_takes_empty_tables_and_huge_texts(spark, scratch):
+    import corpus_pipeline
+
+    draw = random.Random(1)
+    text = " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(60_000))  # over 256 KB
+    for name, rows in (("none", []), ("huge", [(1, text, "en", "s", len(text)), (2, None, None, None, None)])):
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+    pieces_ = corpus_pipeline.run(spark, f"{scratch}/huge").select("doc_id", "length").collect()
+    assert {r.doc_id for r in pieces_} == {1} and sum(r.length for r in pieces_) > 60_000
 
 
 def test_pipeline_runs_every_stage(spark, docs, scratch):
