@@ -14,6 +14,7 @@ so costs one entry a chunk, however many documents hold it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from pitwall.llm.textscan import LOWER, SpanHash, mix, slices, word_spans
 
 #: Tokens after which a chunk is closed; bounds a task's memory.
 CHUNK_TOKENS = 3_000_000
+#: Tokens of a chunk that are scored at a time.
+SCORED_TOKENS = 1 << 18
 #: Classes of the previous word's frequency: none, then powers of two.
 CLASSES = 18
 #: Roles of documents: counted; counted and used to learn the weights; only scored.
@@ -221,13 +224,19 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         chunk = {k: left[k][0] for k in left.column_names}
         context, pair, word, sizes = _counts(chunk, right, "counts")
-        starts = np.cumsum(sizes) - sizes
-        mixed = (weights[frequency_class(context)].T * _estimates(context, pair, word, total, distinct)).sum(axis=0)
-        base = np.log10((word + 1.0) / (total + distinct + 1))
+        del right
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        known, base, mixed = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes))
+        for a, b in pairwise(np.unique([0, *np.searchsorted(starts, np.arange(SCORED_TOKENS, starts[-1], SCORED_TOKENS)), len(sizes)])):
+            part, first = slice(starts[a], starts[b]), starts[a:b] - starts[a]
+            estimates = _estimates(context[part], pair[part], word[part], total, distinct)
+            mixed[a:b] = np.add.reduceat(np.log10((weights[frequency_class(context[part])].T * estimates).sum(axis=0)), first)
+            base[a:b] = np.add.reduceat(np.log10((word[part] + 1.0) / (total + distinct + 1)), first)
+            known[a:b] = np.add.reduceat((word[part] > 0).astype(np.int64), first)
         ids = chunk["doc_ids"].values
         columns = [
-            pa.array(np.full(len(ids), chunk["role"].as_py() == HELD_OUT)), pa.array(sizes), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
-            pa.array(np.full(len(ids), total)), pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(mixed), starts)),
+            pa.array(np.full(len(ids), chunk["role"].as_py() == HELD_OUT)), pa.array(sizes), pa.array(known),
+            pa.array(np.full(len(ids), total)), pa.array(base), pa.array(mixed),
         ]
         return pa.Table.from_arrays([ids, *columns], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
