@@ -1,6 +1,6 @@
 """Removal of repeated passages by content-defined chunking.
 
-Texts are cut where the hash of the next bytes is the smallest among ``REACH``
+Texts are cut where the gear hash of the next bytes is the smallest among ``REACH``
 neighbouring places, so an insertion moves only the cuts next to it, and a
 passage that two texts share is cut alike in both but for less than ``REACH``
 bytes and a hashed stretch at its ends.  Chunks are compared by hash; of a
@@ -18,24 +18,35 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import whole_texts
 from pitwall.llm.suffixes import text_key
-from pitwall.llm.textscan import SpanHash, mix, slices
+from pitwall.llm.textscan import SpanHash, slices
 
 #: Places of which the one with the smallest hash becomes a cut; a power of two.
 #: Chunks have half as many bytes on average and no more than that, except in
 #: text that repeats one short pattern.
 REACH = 64
-#: Bytes after a place that its hash covers.
+#: Bytes after a place that its gear hash covers; a power of two.
 HASHED = 16
+_GEAR = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 
 
-def chunk_ends(data: np.ndarray, offsets: np.ndarray, hashed: SpanHash) -> np.ndarray:
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The gear hash of the ``HASHED`` bytes from each place on: every byte's random
+    number, shifted by one bit more for each byte further on."""
+    found, span = _GEAR[data], 1
+    while span < HASHED:
+        found = found[:-span] + (found[span:] << np.uint32(span))
+        span *= 2
+    return found
+
+
+def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Ends of all chunks of some texts, none across texts or inside a character."""
     ends = offsets[1:][np.diff(offsets) > 0]
     if len(data) < REACH + HASHED:
         return ends
     at = np.arange(len(data) - HASHED + 1)
     high = np.uint64(0xFFFFFFFF00000000)
-    names = mix((hashed.sums[HASHED:] - hashed.sums[: len(at)]) * hashed.down[: len(at)]) & high
+    names = gear_hashes(data).astype(np.uint64) << np.uint64(32)
     names[(data[: len(at)] & 0xC0) == 0x80] = high
     best = names | at.astype(np.uint64)
     span = 1
@@ -60,7 +71,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, _, data, offsets in slices(batch.column(2)):
                 hashed = SpanHash(data)
-                ends = chunk_ends(data, offsets, hashed)
+                ends = chunk_ends(data, offsets)
                 if not len(ends):
                     continue
                 starts = np.concatenate(([0], ends[:-1]))
@@ -108,10 +119,12 @@ def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
     the smallest.  Null texts become empty.  Texts are cut into chunks twice, to
     count and to find them, which spares a stored table of all chunks.
     """
-    place = F.struct("doc_id", "key", "start")
+    # Half the key tells texts with one id apart, and keeps the largest shuffle small.
+    short = F.shiftright("key", 32).cast("int")
+    place = F.struct("doc_id", short.alias("key"), "start")
     shared = text_chunks(docs).groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     shared = shared.select("name", F.col("first.key").alias("_key"), F.col("first.start").alias("_start"))
-    first = (F.col("key") == F.col("_key")) & (F.col("start") == F.col("_start"))
+    first = (short == F.col("_key")) & (F.col("start") == F.col("_start"))
     hits = text_chunks(docs).select("key", "start", "size", "name").join(shared, "name").groupBy(F.col("key").alias("_own"))
     hits = hits.agg(F.collect_set(F.struct("start", "size", first.alias("first"))).alias("hits"))
 
