@@ -6,8 +6,8 @@ are lowered one at a time, in an order that only bad and unlabelled documents
 decide, and what all rules reject together is tested after each step: the order
 goes on as long as an exact binomial upper bound on the share of good documents
 rejected stays within the allowed risk.  Tests in an order that the tested
-documents did not shape need no correction; the confidence is divided by the
-number of strata tested (Bonferroni).  With a risk of 2 % and a doubt of 5 %, a
+documents did not shape need no correction; the doubt is shared by the strata
+tested (Bonferroni), those with the most good documents, and no other gets a cutoff.  With a risk of 2 % and a doubt of 5 %, a
 stratum needs 149 good documents if it is the only one and 217 if it is one of
 four; with fewer, only the base rule works there.
 """
@@ -162,9 +162,11 @@ def severities(values: dict[str, dict[int, tuple[int, int]]]) -> dict[tuple[str,
     return found
 
 
-def strata_tested(good: list[int], risk: float, doubt: float) -> int:
-    """How many strata have enough good documents for a cutoff, sharing the doubt."""
-    return max((k for k, n in enumerate(sorted(good, reverse=True), 1) if (1 - risk) ** n <= doubt / k), default=1)
+def strata_tested(good: dict, risk: float, doubt: float) -> list:
+    """The strata that get a cutoff: as many of those with the most good documents as
+    can keep the promise with an equal share of the doubt each."""
+    order = sorted(good, key=lambda stratum: (-good[stratum], str(stratum)))
+    return order[: max((k for k, x in enumerate(order, 1) if (1 - risk) ** good[x] <= doubt / k), default=0)]
 
 
 def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.05) -> DataFrame:
@@ -195,10 +197,10 @@ def fit_cutoffs(judged: DataFrame, labels: DataFrame, risk: float = 0.02, doubt:
     for stratum, place, good, bad in worst.groupBy("stratum", "place").agg(F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)).collect():
         bins[stratum][place] = (good, bad)
     totals = {stratum: sum(good for good, _ in x.values()) for stratum, x in bins.items()}
-    share = doubt / strata_tested(list(totals.values()), risk, doubt)
+    tested = strata_tested(totals, risk, doubt)
     rows = []
     for stratum, x in bins.items():
-        least = choose_cutoff(x, totals[stratum], risk, share)
+        least = choose_cutoff(x, totals[stratum], risk, doubt / len(tested)) if stratum in tested else None
         reached = [[v for (r, v), place in order[stratum].items() if r == rule and least is not None and place >= least] for rule in rules]
         rows.append((stratum, *(min(x, default=None) for x in reached)))
     return judged.sparkSession.createDataFrame(rows, ", ".join([f"_stratum {kind}", *(f"_{r} int" for r in rules)]))
