@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, as a table with the
-columns of ``documents``; the last returns the packed pieces.
+columns of ``documents``; the last returns the packed pieces.  An empty table passes
+through all stages.  Null texts count as empty and so fail the quality rules; of rows
+that share an id and a text one stays.  Ties, such as which copy of a line, document or
+passage stays, are decided by source, id or key, never by the order of rows.
 """
 
 from __future__ import annotations
@@ -45,8 +48,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of over 50 words that still recur."""
-    cut = cut_repeats(docs, PASSAGE_BYTES).select(F.col("key").alias("_key"), F.col("kept_text").alias("_kept"))
+    """Leave passages of over 50 words that still recur in one place only."""
+    cut = cut_repeats(docs, PASSAGE_BYTES, keep_one=True).select(F.col("key").alias("_key"), F.col("kept_text").alias("_kept"))
     joined = docs.withColumn("_own", text_key()).join(cut, F.col("_own") == F.col("_key"), "left")
     return _with_text(joined, F.coalesce("_kept", "text"), docs.columns)
 
