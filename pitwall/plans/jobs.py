@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import tidy_code
 from pitwall.operators import calendar as cal_ops
 from pitwall.operators import current as cur_ops
-from pitwall.operators import diagnostics, history, laps as lap_ops, results as res_ops, stints, weather as wx_ops
+from pitwall.operators import diagnostics, history, laps as lap_ops, ratings, results as res_ops, stints, weather as wx_ops
 from pitwall.plans import datasets, model as model_ops, preprocess
 from pitwall.session import fresh_dir, reliable
 from pitwall.sources.tables import DK, EK, SCHEMAS, read_raw, read_table
@@ -411,6 +411,11 @@ def train_pre_qualifying_model(
     return model_ops.summary_row(spark, trained, datasets.PRE_QUALIFYING_FEATURES)
 
 
+def without_model(features: DataFrame, score: str) -> DataFrame:
+    """The order by one feature, for dates with nothing to train on."""
+    return res_ops.rank_by_score(features.select(*DK, F.col(score).cast("double").alias("predicted_raw_score")), "predicted_raw_score")
+
+
 def _score(spark, model_path: str, features: DataFrame) -> DataFrame:
     model, names, medians = model_ops.load_model(spark, model_path)
     prepared = model_ops.prepare_for_scoring(features, names, medians)
@@ -423,17 +428,19 @@ def predict_finishing_order(
     """Predicted finishing order from qualifying features and a saved model.
 
     Without ``model_path`` a model is first trained as of ``as_of`` and saved
-    to a fresh folder.  ``targets`` is a frame of event keys (default: every
+    to a fresh folder; if there is nothing to train on, the qualifying position is
+    the score.  ``targets`` is a frame of event keys (default: every
     event with qualifying laps).
     """
     t = Tables(spark, root)
+    trained = True
     if model_path is None:
         model_path = fresh_dir(spark, "post-qualifying-model")
-        train_post_qualifying_model(spark, root, as_of=as_of, model_path=model_path)
+        trained = train_post_qualifying_model(spark, root, as_of=as_of, model_path=model_path).first()["train_rows"] > 0
     feats = datasets.post_qualifying_features(t.laps, t.current)
     if targets is not None:
         feats = feats.join(targets.select(*EK).distinct(), EK, "left_semi")
-    return _score(spark, model_path, feats)
+    return _score(spark, model_path, feats) if trained else without_model(feats, "qualifying_position")
 
 
 def evaluate_predictions(spark, root, predictions: DataFrame | None = None) -> DataFrame:
@@ -450,17 +457,19 @@ def predict_pre_qualifying_order(
 ) -> DataFrame:
     """Predicted order of entered drivers from history features alone.
 
-    Default targets are the upcoming events as of ``upcoming_as_of``.
+    Default targets are the upcoming events as of ``upcoming_as_of``.  If there is
+    nothing to train on, the average of recent finishes is the score.
     """
     t = Tables(spark, root)
+    trained = True
     if model_path is None:
         model_path = fresh_dir(spark, "pre-qualifying-model")
-        train_pre_qualifying_model(spark, root, as_of=as_of, model_path=model_path)
+        trained = train_pre_qualifying_model(spark, root, as_of=as_of, model_path=model_path).first()["train_rows"] > 0
     if targets is None:
         targets = cal_ops.upcoming_events(t.calendar, t.entries, upcoming_as_of)
     roster = _entry_roster(t.entries).join(targets.select(*EK).distinct(), EK, "left_semi")
     feats = history.pre_event_features(roster, t.current, t.calendar)
-    return _score(spark, model_path, feats)
+    return _score(spark, model_path, feats) if trained else without_model(feats, "hist_avg_finish_last_5")
 
 
 # -------------------------------------------------------------- backtests
@@ -468,7 +477,7 @@ def predict_pre_qualifying_order(
 
 def _backtest_targets(t: Tables, dataset: DataFrame) -> DataFrame:
     keys = dataset.where(F.col("season") >= BACKTEST_FIRST_SEASON).select(*EK).distinct()
-    return keys.join(t.calendar.select(*EK, "event_date"), EK, "inner")
+    return keys.join(t.calendar.select(*EK, "event_date"), EK, "left")
 
 
 def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DEPTH) -> DataFrame:
@@ -476,7 +485,8 @@ def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DE
 
     One model per distinct race date (targets on the same date share the
     training set), so the number of fits is bounded by the calendar, not by
-    the data volume.  Each fit is a distributed MLlib job.
+    the data volume.  Each fit is a distributed MLlib job.  A race missing from the
+    calendar has no date to train up to, so it has 0 training rows and no model.
     """
     t = Tables(spark, root)
     cur = t.current
@@ -488,8 +498,9 @@ def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DE
         .select(*EK, F.col("event_mae").alias("baseline_mae"))
         .distinct()
     )
-    dates = [r["event_date"] for r in targets.select("event_date").distinct().orderBy("event_date").collect()]
-    parts = []
+    dates = [r["event_date"] for r in targets.where("event_date is not null").select("event_date").distinct().orderBy("event_date").collect()]
+    undated = targets.where("event_date is null")
+    parts = [undated.select(*EK, F.lit(0).cast("bigint").alias("training_rows"), F.lit(None).cast("double").alias("model_mae"))]
     for d in dates:
         day = targets.where(F.col("event_date") == F.lit(d)).select(*EK)
         rows = _training_rows(t, ds, d)
@@ -507,8 +518,6 @@ def walk_forward_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_DE
                 *EK, F.lit(n).cast("bigint").alias("training_rows"), F.col("event_mae").alias("model_mae")
             )
         parts.append(part.transform(reliable))
-    if not parts:
-        return spark.createDataFrame([], "series string, season int, round int, training_rows bigint, model_mae double, baseline_mae double")
     out = reduce(DataFrame.unionByName, parts)
     return out.join(baseline, EK, "left").select(*EK, "training_rows", "model_mae", "baseline_mae")
 
@@ -518,7 +527,7 @@ def pre_qualifying_backtest(spark, root, max_depth: int = model_ops.DEFAULT_MAX_
     t = Tables(spark, root)
     cur = t.current
     ds = datasets.pre_qualifying_dataset(cur, t.calendar).transform(reliable)
-    targets = _backtest_targets(t, ds).transform(reliable)
+    targets = _backtest_targets(t, ds).where("event_date is not null").transform(reliable)
     dates = [r["event_date"] for r in targets.select("event_date").distinct().orderBy("event_date").collect()]
     parts = []
     for d in dates:
@@ -569,3 +578,9 @@ def tyre_stint_summary(spark, root) -> DataFrame:
 def sector_ideal_lap(spark, root) -> DataFrame:
     """Best sectors added up, against the best actual lap."""
     return stints.sector_ideal_lap(Tables(spark, root).laps)
+
+
+def driver_ratings(spark, root) -> DataFrame:
+    """Strength of every driver before and after each race, from who beat whom."""
+    t = Tables(spark, root)
+    return ratings.driver_ratings(t.current, t.calendar)

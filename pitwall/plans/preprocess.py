@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import reliable
 from pitwall.sources.tables import DK, EK
 
 
@@ -150,3 +151,24 @@ def split_train_test(df: DataFrame, keys: Sequence[str] = DK, seed: int = 42, te
     """
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(1_000_000))
     return df.withColumn("is_test", (h.cast("double") / F.lit(1_000_000.0)) < F.lit(test_share))
+
+
+def numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Adds ``number``: 0, 1, 2... in a given order of all rows.
+
+    Tasks sort and count their own ranges; only the sizes of the ranges meet in one place.
+    """
+    names = [f"_order_{i}" for i in range(len(order))]
+    sorted_ = df.withColumns(dict(zip(names, order, strict=True))).repartitionByRange(*names).sortWithinPartitions(*names).drop(*names)
+    placed = sorted_.withColumn("_place", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_place", 33)).transform(reliable)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_rows"))
+    before = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"))
+    return placed.join(before, "_range").withColumn("number", F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)).drop("_range", "_place", "_before")
+
+
+def with_partners(df: DataFrame, keys: Sequence[str], seed: int = 42) -> DataFrame:
+    """Each row (``own``) beside another one (``partner``), so that every row is the
+    partner of exactly one.  The pairs follow from the seed and the keys alone."""
+    shuffled = [[F.xxhash64(F.lit(seed + turn), *keys), *map(F.col, keys)] for turn in (0, 1)]
+    own, partner = (numbered(df, order).select("number", F.struct(*df.columns).alias(name)) for order, name in zip(shuffled, ("own", "partner"), strict=True))
+    return own.join(partner, "number").drop("number")

@@ -68,7 +68,8 @@ def ingest_table(spark: SparkSession, landed_root: str, store_root: str, name: s
     if finished is not None:
         done = finished.groupBy(*SK).agg(F.sum("stored_rows").alias("_stored"), F.sum("quarantined_rows").alias("_held"))
         joined = _same_session(landed, done, "left")
-        fresh = joined.where(F.coalesce(F.when(F.col("_valid"), F.col("_stored")).otherwise(F.col("_held")), F.lit(0)) == 0).select(landed["*"])
+        # A stored session is done, whatever arrives for it; one with invalid rows only may still get valid ones.
+        fresh = joined.where((F.coalesce("_stored", F.lit(0)) == 0) & (F.col("_valid") | (F.coalesce("_held", F.lit(0)) == 0))).select(landed["*"])
 
     paths = {True: f"{store_root}/{name}", False: f"{store_root}/quarantine/{name}"}
     tagged = fresh.withColumn("run", F.lit(run))
