@@ -10,12 +10,12 @@ These helpers split each partition into sub-groups that lead the ordering
 bucket when rows are ordered by time):
 
 1. fill inside each (partition, sub-group) with a running window;
-2. reduce each sub-group to its last non-null value per column (one row per
-   sub-group);
+2. find each sub-group's last non-null value per column, from a table that
+   has only what this takes, so the rows themselves are read once;
 3. carry those values across sub-groups with a small window over the
    sub-group table, and patch the rows still null.
 
-Only step 1 touches every row, and it is partitioned by the finer key.
+Only step 1 touches whole rows, and it is partitioned by the finer key.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 def forward_fill(
     df: DataFrame,
+    narrow: DataFrame,
     cols: Sequence[str],
     partition_by: Sequence[str],
     sub_group: Sequence[str],
@@ -46,10 +47,9 @@ def forward_fill(
     they take the partition's first non-null value (a forward-then-backward
     fill).
 
-    Only the running window shuffles the rows (by partition and sub-group);
-    the sub-group summary is an aggregate over the window's own output, which
-    is already partitioned by that key, and the carry table has one row per
-    sub-group.
+    ``narrow`` has the columns named here for every sub-group and every row with
+    a value in ``cols``.  Repeated rows in it change nothing, so it can come from
+    a cheaper read than ``df``.
     """
     part = list(partition_by)
     grp = part + list(sub_group)
@@ -62,11 +62,11 @@ def forward_fill(
         "*", *[F.last(c, ignorenulls=True).over(within).alias(f"_ff_{c}") for c in cols]
     )
     key = _order_struct(order_by)
-    # The running value on a sub-group's last row is its last non-null value.
-    summary = [F.max_by(F.col(f"_ff_{c}"), key).alias(f"_gl_{c}") for c in cols]
+    valued = {c: F.when(F.col(c).isNotNull(), key) for c in cols}
+    summary = [F.max_by(F.col(c), valued[c]).alias(f"_gl_{c}") for c in cols]
     if backfill:
-        summary += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_gf_{c}") for c in cols]
-    per_group = filled.groupBy(*grp).agg(*summary)
+        summary += [F.min_by(F.col(c), valued[c]).alias(f"_gf_{c}") for c in cols]
+    per_group = narrow.groupBy(*grp).agg(*summary)
     order_groups = [F.col(c).asc_nulls_first() for c in sub_group]
     before = Window.partitionBy(*part).orderBy(*order_groups).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.last(f"_gl_{c}", ignorenulls=True).over(before).alias(f"_ci_{c}") for c in cols]

@@ -65,9 +65,12 @@ def exact_time_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return lap_cols.join(samples, SK + ["time_ms"], "left")
 
 
-def _fill_in_feed_order(rows: DataFrame, both_ways: bool = False) -> DataFrame:
+def _filled_rows(
+    laps: DataFrame, weather: DataFrame, raw_laps: DataFrame | None, raw_weather: DataFrame | None, both_ways: bool = False
+) -> DataFrame:
     return forward_fill(
-        rows,
+        exact_time_rows(laps, weather),
+        exact_time_rows(laps if raw_laps is None else raw_laps, weather if raw_weather is None else raw_weather),
         WEATHER_FILL_COLUMNS,
         partition_by=SK,
         sub_group=["driver"],
@@ -87,12 +90,9 @@ def _session_laps_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def session_laps_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """:func:`session_laps` with its feed-order columns still attached."""
-    return _fill_in_feed_order(exact_time_rows(laps, weather))
-
-
-def session_laps(laps: DataFrame, weather: DataFrame) -> DataFrame:
+def session_laps(
+    laps: DataFrame, weather: DataFrame, raw_laps: DataFrame | None = None, raw_weather: DataFrame | None = None
+) -> DataFrame:
     """Laps with lap seconds and weather on exact session time, filled forward.
 
     Within each session, rows are ordered by driver, lap number, time, lap
@@ -100,32 +100,36 @@ def session_laps(laps: DataFrame, weather: DataFrame) -> DataFrame:
     column keeps its value or takes the last non-null value of an earlier row
     of the session; the fill runs across drivers, as the lap feed
     did, and leading nulls stay null.
-    """
-    return _session_laps_columns(session_laps_rows(laps, weather))
-
 
-def weather_fill_both_ways_rows(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    return _fill_in_feed_order(exact_time_rows(laps, weather), both_ways=True)
+    Here and below, ``raw_laps`` and ``raw_weather`` are the same tables with
+    their repeated rows, if they are at hand: values that pass from driver to driver
+    are found in a few of their columns, without removing repeats first.
+    """
+    return _session_laps_columns(_filled_rows(laps, weather, raw_laps, raw_weather))
 
 
-def weather_fill_both_ways(laps: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_fill_both_ways(
+    laps: DataFrame, weather: DataFrame, raw_laps: DataFrame | None = None, raw_weather: DataFrame | None = None
+) -> DataFrame:
     """Exact-time weather filled forward, then backward, within each session.
 
     After the forward fill only a session's leading nulls remain, so the
     backward half is the session's first non-null value per column.  A column
     stays null only when its session has no value at all.
     """
-    return _session_laps_columns(weather_fill_both_ways_rows(laps, weather))
+    return _session_laps_columns(_filled_rows(laps, weather, raw_laps, raw_weather, both_ways=True))
 
 
-def lap_weather_summary(laps: DataFrame, weather: DataFrame) -> DataFrame:
+def lap_weather_summary(
+    laps: DataFrame, weather: DataFrame, raw_laps: DataFrame | None = None, raw_weather: DataFrame | None = None
+) -> DataFrame:
     """Per-driver session summary over the two-way-filled rows.
 
     Lap pace over all rows (multiplied rows count separately), pit exits over
     all laps (untimed included), mean track temperature and rain share; any
     missing value becomes 0.
     """
-    rows = weather_fill_both_ways_rows(laps, weather).withColumn("_sec", lap_seconds("lap_ms"))
+    rows = _filled_rows(laps, weather, raw_laps, raw_weather, both_ways=True).withColumn("_sec", lap_seconds("lap_ms"))
     agg = rows.groupBy(*SK, "driver").agg(
         mean_seconds("lap_ms").alias("avg_lap_time"),
         F.stddev_samp("_sec").alias("std_lap_time"),
@@ -144,7 +148,13 @@ def lap_weather_summary(laps: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
+def lap_weather_asof(
+    laps: DataFrame,
+    weather: DataFrame,
+    bucket_ms: int = 600_000,
+    raw_laps: DataFrame | None = None,
+    raw_weather: DataFrame | None = None,
+) -> DataFrame:
     """Attach to every lap the latest sample of its session at or before it.
 
     Among samples with ``time_ms`` at or before the lap's, the greatest time
@@ -153,73 +163,49 @@ def lap_weather_asof(laps: DataFrame, weather: DataFrame, bucket_ms: int = 600_0
     samples never tie.  The whole sample is taken as is.  Laps with a null time or
     no earlier sample get null sample columns.
 
-    Laps and samples are unioned and the latest sample is carried forward in
-    time order.  The carry is two-level: within (session, time bucket), then
-    across buckets, so one long session is not one task.
+    Laps and samples are merged in time order inside each (session, time
+    bucket), so one long session is not one task.  What a bucket inherits
+    from earlier ones comes from the samples alone.
     """
-    sample = F.struct(
-        F.col("time_ms").alias("sample_time_ms"),
-        "air_temp",
-        "track_temp",
-        "rainfall",
-        "wind_speed",
-        "wind_direction",
-    )
-    samples = weather.select(
-        *SK,
-        F.col("time_ms").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("received_at").alias("_s_recv"),
-        F.col("track_temp").alias("_s_temp"),
-        F.struct("air_temp", "humidity", "pressure", "rainfall", "wind_speed", "wind_direction").alias("_s_rest"),
-        sample.alias("_sample"),
-        F.lit(None).cast("string").alias("driver"),
-        F.lit(None).cast("int").alias("lap_number"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-    )
-    timed = laps.where(F.col("time_ms").isNotNull())
-    lap_rows = timed.select(
+    measures = ["air_temp", "track_temp", "rainfall", "wind_speed", "wind_direction"]
+    order = ["_t", "_kind", "_s_recv", "_s_temp", "_s_rest"]
+    bucket = F.floor(F.col("time_ms") / F.lit(bucket_ms))
+    # Untimed laps meet no sample; they are spread over buckets before all others.
+    untimed = F.lit(-(2**63)) + F.pmod(F.xxhash64("driver", "lap_number"), F.lit(64))
+
+    def samples(rows: DataFrame) -> DataFrame:
+        return rows.where("time_ms is not null").select(
+            *SK,
+            bucket.alias("_bucket"),
+            F.col("time_ms").alias("_t"),
+            F.lit(0).alias("_kind"),
+            F.col("received_at").alias("_s_recv"),
+            F.col("track_temp").alias("_s_temp"),
+            F.struct("air_temp", "humidity", "pressure", "rainfall", "wind_speed", "wind_direction").alias("_s_rest"),
+            F.struct(F.col("time_ms").alias("sample_time_ms"), *measures).alias("_sample"),
+        )
+
+    lap_rows = laps.select(
         *SK,
+        F.coalesce(bucket, untimed).alias("_bucket"),
         F.col("time_ms").alias("_t"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_s_recv"),
-        F.lit(None).cast("double").alias("_s_temp"),
-        F.lit(None).cast(samples.schema["_s_rest"].dataType).alias("_s_rest"),
-        F.lit(None).cast(samples.schema["_sample"].dataType).alias("_sample"),
         "driver",
         "lap_number",
         "received_at",
     )
-    both = samples.unionByName(lap_rows).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_ms)))
+    buckets = (laps if raw_laps is None else raw_laps).where("time_ms is not null").select(*SK, bucket.alias("_bucket")).distinct()
     filled = forward_fill(
-        both,
+        samples(weather).unionByName(lap_rows, allowMissingColumns=True),
+        samples(weather if raw_weather is None else raw_weather).unionByName(buckets, allowMissingColumns=True),
         ["_sample"],
         partition_by=SK,
         sub_group=["_bucket"],
-        order_by=["_t", "_kind", "_s_recv", "_s_temp", "_s_rest"],
-    )
-    attached = filled.where(F.col("_kind") == 1).select(
-        *SK,
-        "driver",
-        "lap_number",
-        F.col("_t").alias("time_ms"),
-        "received_at",
-        "_sample.*",
+        order_by=order,
     )
-    untimed = laps.where(F.col("time_ms").isNull()).select(
-        *SK,
-        "driver",
-        "lap_number",
-        "time_ms",
-        "received_at",
-        F.lit(None).cast("bigint").alias("sample_time_ms"),
-        F.lit(None).cast("double").alias("air_temp"),
-        F.lit(None).cast("double").alias("track_temp"),
-        F.lit(None).cast("boolean").alias("rainfall"),
-        F.lit(None).cast("double").alias("wind_speed"),
-        F.lit(None).cast("int").alias("wind_direction"),
+    return filled.where(F.col("_kind") == 1).select(
+        *SK, "driver", "lap_number", F.col("_t").alias("time_ms"), "received_at", "_sample.*"
     )
-    return attached.unionByName(untimed)
 
 
 def session_weather_summary(weather: DataFrame) -> DataFrame:
@@ -256,7 +242,7 @@ def session_preview(
         & (F.col("round") == round_)
         & (F.col("session") == session)
     )
-    rows = session_laps_rows(laps.where(where), weather.where(where))
+    rows = _filled_rows(laps.where(where), weather.where(where), None, None)
     order = [F.col(c).asc_nulls_first() for c in ["driver"] + _ORDER_AFTER_DRIVER]
     top = rows.orderBy(*order).limit(n)
     return top.select(

@@ -43,6 +43,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """A table with its repeated rows, for jobs that they don't change."""
+        return read_raw(self.spark, self.root, name)
+
     @property
     def calendar(self) -> DataFrame:
         return cur_ops.current_calendar(self.schedule)
@@ -238,25 +242,25 @@ def distinct_drivers_approx(spark, root) -> DataFrame:
 def session_laps(spark, root) -> DataFrame:
     """Laps with exact-time weather carried forward in feed order."""
     t = Tables(spark, root)
-    return wx_ops.session_laps(t.laps, t.weather)
+    return wx_ops.session_laps(t.laps, t.weather, raw_laps=t.raw("laps"), raw_weather=t.raw("weather"))
 
 
 def weather_fill_both_ways(spark, root) -> DataFrame:
     """Laps with exact-time weather filled forward then backward."""
     t = Tables(spark, root)
-    return wx_ops.weather_fill_both_ways(t.laps, t.weather)
+    return wx_ops.weather_fill_both_ways(t.laps, t.weather, raw_laps=t.raw("laps"), raw_weather=t.raw("weather"))
 
 
 def lap_weather_summary(spark, root) -> DataFrame:
     """Per-driver session summary of pace, pit exits and weather."""
     t = Tables(spark, root)
-    return wx_ops.lap_weather_summary(t.laps, t.weather)
+    return wx_ops.lap_weather_summary(t.laps, t.weather, raw_laps=t.raw("laps"), raw_weather=t.raw("weather"))
 
 
 def lap_weather_asof(spark, root) -> DataFrame:
     """Latest weather sample at or before every lap."""
     t = Tables(spark, root)
-    return wx_ops.lap_weather_asof(t.laps, t.weather)
+    return wx_ops.lap_weather_asof(t.laps, t.weather, raw_laps=t.raw("laps"), raw_weather=t.raw("weather"))
 
 
 def session_weather_summary(spark, root) -> DataFrame:

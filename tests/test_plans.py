@@ -14,14 +14,26 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df):
+    """The plan as it ran, after all adaptive changes."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_udf_or_cartesian(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+def test_plan_has_no_udf_cartesian_or_unsplit_window(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    plan = _final_plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line and "windowspecdefinition" in line:
-            assert "windowspecdefinition(series" in line or "windowspecdefinition(_" in line or "windowspecdefinition(" in line
+    assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["session_laps", "weather_fill_both_ways", "lap_weather_summary", "lap_weather_asof"])
+def test_weather_jobs_read_whole_laps_once(spark, data_dir, name):
+    plan = _final_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    whole = [line for line in plan.splitlines() if "FileScan parquet" in line and "deleted_reason" in line]
+    assert len(whole) == 1
 
 
 def test_session_filter_reaches_the_scan(spark, data_dir):
