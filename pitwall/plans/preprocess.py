@@ -8,22 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from pitwall.session import reliable
 from pitwall.sources.tables import DK, EK
 
 
-def feature_columns(df: DataFrame, keys: Sequence[str] = DK, label: str | None = "position") -> tuple[list[str], list[str]]:
-    """Every column but the keys and label is a feature; its type decides
-    whether it is numeric or categorical (strings and booleans)."""
-    skip = set(keys) | ({label} if label else set()) | {"first_seq"}
-    numeric, categorical = [], []
-    for f in df.schema.fields:
-        if f.name in skip:
-            continue
-        t = f.dataType.simpleString()
-        (categorical if t in ("string", "boolean") else numeric).append(f.name)
-    return numeric, categorical
+def feature_columns(df: DataFrame, keys: Sequence[str] = (*DK, "first_seq"), label: str | None = "position") -> tuple[list[str], list[str]]:
+    """Numeric and categorical features: every column but the keys and label whose type is
+    a number or boolean, or a text."""
+    fields = [f for f in df.schema.fields if f.name not in {*keys, label}]
+    numeric = [f.name for f in fields if isinstance(f.dataType, (NumericType, BooleanType))]
+    return numeric, [f.name for f in fields if isinstance(f.dataType, StringType)]
 
 
 #: Values of one column that a single task may sort to find a median.
@@ -125,8 +121,8 @@ def align_features(df: DataFrame, feature_names: Sequence[str], keys: Sequence[s
 def category_levels(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values of a column with their 0-based index in code
     point order.  The level table has one row per category value."""
-    levels = df.where(F.col(col).isNotNull()).select(col).distinct()
-    return levels.withColumn("level_index", (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
+    levels = numbered(df.where(F.col(col).isNotNull()).select(col).distinct(), [F.col(col)])
+    return levels.select(col, F.col("number").cast("int").alias("level_index"))
 
 
 def encode_category(df: DataFrame, levels: DataFrame, col: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Model jobs: holdout error beats the mean predictor, the split follows its
 laws, and a reloaded model ranks drivers exactly as before."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import jobs, model, preprocess
+from pitwall.plans import jobs, model, preprocess, race, table_model
 from pitwall.plans import datasets
 from pitwall.sources.tables import DK, EK
 
@@ -81,3 +83,37 @@ def test_evaluation_matches_its_definition(spark, data_dir):
         assert all(r.event_mae == pytest.approx(mae) for r in rows)
     keys = [(r.series, r.season, r["round"], r.predicted_position) for r in ev]
     assert keys == sorted(keys)
+
+
+def test_any_table_trains_by_column_types(spark, scratch):
+    rows = [
+        (i, float(i % 7) if i % 5 else None, i % 2 == 0, None, ["B.`x", "", "a", None][i % 4], None, dt.date(2024, 1, 1), float(i % 7 + 10 * (i % 4 == 0)))
+        for i in range(200)
+    ]
+    kinds = "id int, `x.y` double, even boolean, empty int, kind string, blank string, day date, place double"
+    table = spark.createDataFrame([*rows, (999, 1000.0, True, None, "unlabelled", None, None, None)], kinds)
+    report = race.train_from_table(spark, "", table, ["id"], "place", f"{scratch}/model").orderBy("feature_index").collect()
+    assert [tuple(r)[:4] for r in report] == [
+        (1, "x.y", "x.y", 3.0), (2, "even", "even", 0.5), (3, "kind_", "kind", None), (4, "kind_B.`x", "kind", None), (5, "kind_a", "kind", None),
+    ]
+    assert {r.train_rows + r.test_rows for r in report} == {200} and report[0].holdout_mae < 1.5
+    # An unseen text sets no value, as a missing one does.
+    asked = spark.createDataFrame([(1, 3.0, True, "B.`x"), (2, 3.0, True, "new"), (3, 3.0, True, None), (4, None, True, None)], "id int, `x.y` double, even boolean, kind string")
+    scores = {r.id: r.predicted_raw_score for r in table_model.score_table(spark, asked, ["id"], f"{scratch}/model").collect()}
+    assert scores[1] > 10 and scores[2] == scores[3] == scores[4]
+
+
+def test_a_table_without_labels_or_features_gives_no_model(spark):
+    nothing = spark.createDataFrame([(1, None, 2.0)], "id int, place double, x double")
+    assert race.train_from_table(spark, "", nothing, ["id"], "place").count() == 0
+    assert race.train_from_table(spark, "", nothing.select("id", "x"), ["id"], "x").count() == 0
+
+
+def test_more_tasks_give_a_repeatable_forest(spark, scratch):
+    table = spark.range(300).selectExpr("id", "id % 13 as x", "cast(id % 13 + id % 3 as double) as place")
+    paths = [f"{scratch}/{i}" for i in range(2)]
+    for path in paths:
+        table_model.train_table_model(table.repartition(5), ["id"], "place", path, partitions=20)
+        assert spark.read.parquet(f"{path}/settings").first().partitions == 20
+    scores = [sorted(table_model.score_table(spark, table, ["id"], path).collect()) for path in paths]
+    assert scores[0] == scores[1]
