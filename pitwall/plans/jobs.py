@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import tidy_code
 from pitwall.operators import calendar as cal_ops
 from pitwall.operators import current as cur_ops
-from pitwall.operators import diagnostics, history, laps as lap_ops, ratings, results as res_ops, stints, weather as wx_ops
+from pitwall.operators import diagnostics, history, laps as lap_ops, race_story, ratings, results as res_ops, stints, weather as wx_ops
 from pitwall.plans import datasets, model as model_ops, preprocess
 from pitwall.session import fresh_dir, reliable
 from pitwall.sources.tables import DK, EK, SCHEMAS, read_raw, read_table
@@ -588,3 +588,18 @@ def driver_ratings(spark, root) -> DataFrame:
     """Strength of every driver before and after each race, from who beat whom."""
     t = Tables(spark, root)
     return ratings.driver_ratings(t.current, t.calendar)
+
+
+def race_lap_chart(spark, root) -> DataFrame:
+    """Running order, gaps and places gained on every race lap."""
+    return race_story.race_lap_chart(read_raw(spark, root, "laps"))
+
+
+def pit_stop_report(spark, root) -> DataFrame:
+    """Every pit stop with its time, tyre change and places lost."""
+    return race_story.pit_stop_report(read_raw(spark, root, "laps"))
+
+
+def teammate_comparison(spark, root) -> DataFrame:
+    """Team-mates head to head, by season."""
+    return race_story.teammate_comparison(read_raw(spark, root, "laps"), Tables(spark, root).current)
