@@ -119,14 +119,15 @@ def remove_repeats(docs: DataFrame, least: int = 128) -> DataFrame:
     the smallest.  Null texts become empty.  Texts are cut into chunks twice, to
     count and to find them, which spares a stored table of all chunks.
     """
-    # Half the key tells texts with one id apart, and keeps the largest shuffle small.
-    short = F.shiftright("key", 32).cast("int")
-    place = F.struct("doc_id", short.alias("key"), "start")
-    shared = text_chunks(docs).groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    shared = shared.select("name", F.col("first.key").alias("_key"), F.col("first.start").alias("_start"))
-    first = (short == F.col("_key")) & (F.col("start") == F.col("_start"))
-    hits = text_chunks(docs).select("key", "start", "size", "name").join(shared, "name").groupBy(F.col("key").alias("_own"))
-    hits = hits.agg(F.collect_set(F.struct("start", "size", first.alias("first"))).alias("hits"))
+    # Half the key tells texts with one id apart.  Pairs of numbers travel as one, which
+    # keeps the two large shuffles small.
+    start, size = F.shiftright("span", 32), F.col("span").bitwiseAND((1 << 32) - 1)
+    at = F.col("key").bitwiseAND(-(1 << 32)).bitwiseOR(start)
+    chunks = text_chunks(docs).select("key", "doc_id", F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("size").cast("long")).alias("span"), "name")
+    place = F.struct("doc_id", at.alias("at"))
+    shared = chunks.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    hits = chunks.select("key", "span", "name").join(shared.select("name", F.col("first.at").alias("_at")), "name").groupBy(F.col("key").alias("_own"))
+    hits = hits.agg(F.collect_set(F.struct(start.alias("start"), size.alias("size"), (at == F.col("_at")).alias("first"))).alias("hits"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
