@@ -57,11 +57,6 @@ def sample_std_or_zero(c: str | Column) -> Column:
     return F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.stddev_samp(x))
 
 
-def exact_median(c: str | Column) -> Column:
-    """Exact median of the non-null values (mean of the middle two for an even count)."""
-    return F.median(_col(c)).cast("double")
-
-
 # A decimal numeral, optionally signed, with an optional fraction.
 _DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -82,11 +77,6 @@ def duration_seconds(c: str | Column) -> Column:
     return F.when(F.typeof(x).startswith("interval"), number).otherwise(number / 1000.0)
 
 
-def event_day(c: str | Column) -> Column:
-    """A date, timestamp or date text reduced to its calendar date."""
-    return F.to_date(_col(c))
-
-
 def position_error(predicted: str | Column = "predicted_position", actual: str | Column = "actual_position") -> Column:
     """Predicted minus actual position; positive means the driver beat the forecast."""
     return (_col(predicted) - _col(actual)).cast("int")

@@ -223,18 +223,6 @@ def compare_with_actual(predicted: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, cols, order, n: int = 5) -> DataFrame:
-    """First ``n`` rows of chosen columns in a given order (a bounded top-n)."""
-    return df.orderBy(*order).limit(n).select(*cols)
-
-
-def union_datasets(frames) -> DataFrame:
-    """Stacks datasets by column name, keeping duplicates; missing columns are null."""
-    from functools import reduce
-
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def finishing_order(df: DataFrame, position_col: str = "predicted_position") -> DataFrame:
     """Sorts rows by event key, then the given position column."""
     return df.orderBy(*EK, position_col)

@@ -132,11 +132,6 @@ def encode_category(df: DataFrame, levels: DataFrame, col: str) -> DataFrame:
     return df.join(levels.select(col, "level_index"), col, "left").withColumn("levels", F.lit(n).cast("int"))
 
 
-def one_hot_columns(df: DataFrame, col: str, level_values: Sequence[str]) -> DataFrame:
-    """Named 0/1 indicator columns ``<col>_<level>`` for the given levels."""
-    return df.select("*", *[F.col(col).eqNullSafe(v).cast("int").alias(f"{col}_{v}") for v in level_values])
-
-
 def split_train_test(df: DataFrame, keys: Sequence[str] = DK, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Adds ``is_test``: a fixed function of the seed and the key columns.
 
