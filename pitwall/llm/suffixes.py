@@ -8,9 +8,9 @@ Equal windows have the same anchor, so their suffixes share the leading token, a
 that the windows of an anchor cover.
 
 Suffixes are dealt into ranges by sampled splitters, each range is sorted by
-multikey quicksort, and neighbours are compared, also across ranges.  A suffix
-alone with its leading token has only unique windows; where both tokens recur,
-all its windows do.  The few suffixes in between, at the ends of repeated
+multikey quicksort, and neighbours are compared, also across ranges: that decides
+what recurs.  A suffix alone with its leading token has only unique windows; where
+both tokens equal a neighbour's, all its windows recur.  The few suffixes in between, at the ends of repeated
 passages, are taken apart into narrower stretches and sorted again, down to
 single windows.
 """
@@ -21,8 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import stored, whole_texts
@@ -31,6 +30,9 @@ from pitwall.llm.textscan import SpanHash, mix, runs, slices
 #: Windows of a stretch after the first and the second division.
 NARROWER = (16, 1)
 
+#: Suffixes that one task sorts in memory.
+RANGE_ROWS = 1 << 20
+
 _ROW = "key long, anchor int, low int, high int, lead long, whole long"
 _NAMES = ["key", "anchor", "low", "high", "lead", "whole"]
 
@@ -122,14 +124,16 @@ def multikey_order(*keys: np.ndarray) -> np.ndarray:
 
 
 def compare_neighbours(suffixes: DataFrame, keep_one: bool = False) -> DataFrame:
-    """The suffixes whose leading token recurs.
+    """The suffixes that neighbours in sorted order show to recur.
 
-    ``same`` says that the whole stretch recurs.  ``open`` picks one suffix of
+    ``same`` says that the whole stretch recurs.  ``open`` picks the first suffix of
     each distinct stretch where several share a leading token: some of their
-    windows may still be equal.  Equal stretches are counted before they are
-    sorted, so a passage with any number of copies takes one place in its range.
-    With ``keep_one``, the first of equal stretches by ``key`` and place is not
-    ``same``, and it is the one picked.
+    windows may still be equal.  With ``keep_one``, the first of equal stretches by
+    ``key`` and place is not ``same``.
+
+    The order ends in key and place, so splitters can part the copies of one passage, and
+    no range outgrows ``RANGE_ROWS`` by much.  What the ranges cannot decide alone, as it
+    touches their ends, is compared across them.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,32 +141,37 @@ def compare_neighbours(suffixes: DataFrame, keep_one: bool = False) -> DataFrame
         if not held:
             return
         table = pa.Table.from_batches(held)
-        order = multikey_order(*(table[n].to_numpy() for n in ("lead", "whole")))
-        lead = table["lead"].to_numpy()[order]
-        alike = lead[1:] == lead[:-1]
-        open_ = np.concatenate(([False], alike)) | np.concatenate((alike, [False]))
-        # The first and last suffix may have their like in another range.
-        end = np.zeros(len(order), bool)
-        end[[0, -1]] = True
-        keep = np.flatnonzero(open_ | end | (table["copies"].to_numpy()[order] > 1))
-        part = pa.array(np.full(len(keep), TaskContext.get().partitionId(), np.int32), mask=~end[keep])
-        found = table.take(pa.array(order[keep])).append_column("open", pa.array(open_[keep])).append_column("part", part)
+        order = multikey_order(*(table[n].to_numpy() for n in ("lead", "whole", "key", "anchor")))
+        lead, whole, key, anchor = (table[n].to_numpy()[order] for n in ("lead", "whole", "key", "anchor"))
+        new_lead = np.concatenate(([True], lead[1:] != lead[:-1]))
+        first = new_lead | np.concatenate(([True], whole[1:] != whole[:-1]))
+        stretch, group = np.cumsum(first) - 1, np.cumsum(new_lead) - 1
+        recurs = (np.bincount(stretch) > 1)[stretch]
+        several = (np.bincount(group, weights=first) > 1)[group]
+        # A repeated row has the place of the first one and is told by it.
+        begin = np.flatnonzero(first)[stretch]
+        again = (key != key[begin]) | (anchor != anchor[begin])
+        end = first & ((group == 0) | (group == group[-1]))
+        keep = np.flatnonzero(end | (first & several) | (recurs & (first | again)))
+        found = table.take(pa.array(order[keep]))
+        for name, values in (("first", first), ("recurs", recurs), ("several", several), ("end", end)):
+            found = found.append_column(name, pa.array(values[keep]))
         yield from found.to_batches()
 
-    place = ["key", "anchor", "low", "high"]
-    stretches = suffixes.groupBy("lead", "whole")
-    if keep_one:
-        stretches = stretches.agg(F.min(F.struct(place)).alias("_first"), F.count("*").alias("copies")).select("lead", "whole", "_first.*", "copies")
-    else:
-        stretches = stretches.agg(*(F.first(c).alias(c) for c in place), F.count("*").alias("copies"))
-    found = stretches.select(*_NAMES, "copies").repartitionByRange("lead", "whole").mapInArrow(compare, f"{_ROW}, copies long, open boolean, part int")
-    found = stored(found, "suffixes")
-    ends = found.where("part is not null")  # two a range at most
-    across = ends.groupBy("lead").agg((F.count_distinct("part") > 1).alias("across"))
-    open_ = found.where("part is null and open").select(place).union(ends.join(across, "lead").where("open or across").select(place))
-    same = suffixes.join(found.where("copies > 1").select("lead", "whole", F.struct(place).alias("_first")), ["lead", "whole"])
-    same = (same.where(F.struct(place) != F.col("_first")) if keep_one else same).select(place)
-    return same.select("*", F.lit(True).alias("same"), F.lit(False).alias("open")).union(open_.select("*", F.lit(False), F.lit(True)))
+    ranges = max(suffixes.sparkSession.sparkContext.defaultParallelism, suffixes.count() // RANGE_ROWS + 1)
+    dealt = suffixes.select(*_NAMES).repartitionByRange(ranges, "lead", "whole", "key", "anchor")
+    found = stored(dealt.mapInArrow(compare, f"{_ROW}, first boolean, recurs boolean, several boolean, end boolean"), "suffixes")
+    # Of each range, only the distinct stretches under its first and last leading token.
+    alike, equal = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
+    place = F.struct("key", "anchor")
+    ends = found.where("end").withColumns({
+        "first": place == F.min(place).over(equal),
+        "recurs": F.max("recurs").over(equal) | (F.count("*").over(equal) > 1),
+        "several": F.min("whole").over(alike) != F.max("whole").over(alike),
+    })
+    same = F.col("recurs") & ~F.col("first") if keep_one else F.col("recurs")
+    decided = found.where("not end").union(ends.select(*found.columns))
+    return decided.select("key", "anchor", "low", "high", same.alias("same"), (F.col("several") & F.col("first")).alias("open")).where("same or open")
 
 
 def covered(low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -225,9 +234,14 @@ def text_key():
 def without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 400-byte strings that recur."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    whole = docs.select("doc_id", text_key().alias("key"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
-    cut = cut_repeats(docs).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha"))
-    return whole.join(cut, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("cut_sha", "sha").alias("kept_sha256")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", text_key().alias("key"), text.alias("text"))
+    joined = whole.join(cut_repeats(docs), "key", "left")
+    return joined.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.sha2(F.coalesce("kept", F.col("text").cast("binary")), 256).alias("kept_sha256"),
+        F.coalesce("kept_text", "text").alias("kept_text"),
     )

@@ -259,6 +259,22 @@ def test_one_copy_of_each_repeat_can_stay(spark):
     assert all(t.startswith(rows[i][1][:290]) and t.endswith(rows[i][1][-290:]) for i, t in enumerate(kept[:120]))
 
 
+def test_copies_of_one_passage_lie_in_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "RANGE_ROWS", 20)
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = text(500)
+    rows = [(i, f"{text(300)}[{passage}]{text(300)}") for i in range(150)]
+    docs = spark.createDataFrame([*rows, *rows[:50]], "doc_id long, text string").withColumn("key", suffixes.text_key())
+    keys = docs.select("doc_id", "key").distinct()
+    for one, copies in ((False, 0), (True, 1)):
+        unique = docs.dropDuplicates(["key"]) if not one else docs
+        cut = {r.doc_id: r.kept_text for r in suffixes.cut_repeats(unique, 400, keep_one=one).join(keys, "key").collect()}
+        kept = [cut.get(i, t) for i, t in rows]
+        assert sum(passage in t for t in kept) == copies
+        assert all(t.startswith(rows[i][1][:300]) and t.endswith(rows[i][1][-300:]) for i, t in enumerate(kept))
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(300, 12)).round(1)
