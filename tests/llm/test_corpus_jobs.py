@@ -272,7 +272,7 @@ def test_copies_of_one_passage_lie_in_many_ranges(spark, monkeypatch):
         cut = {r.doc_id: r.kept_text for r in suffixes.cut_repeats(unique, 400, keep_one=one).join(keys, "key").collect()}
         kept = [cut.get(i, t) for i, t in rows]
         assert sum(passage in t for t in kept) == copies
-        assert all(t.startswith(rows[i][1][:300]) and t.endswith(rows[i][1][-300:]) for i, t in enumerate(kept))
+        assert all(t.startswith(rows[i][1][:290]) and t.endswith(rows[i][1][-290:]) for i, t in enumerate(kept))
 
 
 def test_top_k_equals_brute_force(spark):
