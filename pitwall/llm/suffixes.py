@@ -151,7 +151,7 @@ def compare_neighbours(suffixes: DataFrame, keep_one: bool = False) -> DataFrame
         # A repeated row has the place of the first one and is told by it.
         begin = np.flatnonzero(first)[stretch]
         again = (key != key[begin]) | (anchor != anchor[begin])
-        end = first & ((group == 0) | (group == group[-1]))
+        end = first & ((stretch == 0) | (stretch == stretch[-1]))
         keep = np.flatnonzero(end | (first & several) | (recurs & (first | again)))
         found = table.take(pa.array(order[keep]))
         for name, values in (("first", first), ("recurs", recurs), ("several", several), ("end", end)):
@@ -161,13 +161,13 @@ def compare_neighbours(suffixes: DataFrame, keep_one: bool = False) -> DataFrame
     ranges = max(suffixes.sparkSession.sparkContext.defaultParallelism, suffixes.count() // RANGE_ROWS + 1)
     dealt = suffixes.select(*_NAMES).repartitionByRange(ranges, "lead", "whole", "key", "anchor")
     found = stored(dealt.mapInArrow(compare, f"{_ROW}, first boolean, recurs boolean, several boolean, end boolean"), "suffixes")
-    # Of each range, only the distinct stretches under its first and last leading token.
+    # Two rows a range at most: its first and last stretch may go on in another.
     alike, equal = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
     place = F.struct("key", "anchor")
     ends = found.where("end").withColumns({
         "first": place == F.min(place).over(equal),
         "recurs": F.max("recurs").over(equal) | (F.count("*").over(equal) > 1),
-        "several": F.min("whole").over(alike) != F.max("whole").over(alike),
+        "several": F.max("several").over(alike) | (F.min("whole").over(alike) != F.max("whole").over(alike)),
     })
     same = F.col("recurs") & ~F.col("first") if keep_one else F.col("recurs")
     decided = found.where("not end").union(ends.select(*found.columns))
