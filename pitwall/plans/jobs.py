@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import tidy_code
 from pitwall.operators import calendar as cal_ops
 from pitwall.operators import current as cur_ops
-from pitwall.operators import diagnostics, history, laps as lap_ops, race_story, ratings, results as res_ops, stints, weather as wx_ops
+from pitwall.operators import diagnostics, history, laps as lap_ops, pace, race_story, ratings, results as res_ops, stints, title, weather as wx_ops
 from pitwall.plans import datasets, model as model_ops, preprocess
 from pitwall.session import fresh_dir, reliable
 from pitwall.sources.tables import DK, EK, SCHEMAS, read_raw, read_table
@@ -603,3 +603,14 @@ def pit_stop_report(spark, root) -> DataFrame:
 def teammate_comparison(spark, root) -> DataFrame:
     """Team-mates head to head, by season."""
     return race_story.teammate_comparison(read_raw(spark, root, "laps"), Tables(spark, root).current)
+
+
+def race_pace(spark, root) -> DataFrame:
+    """Who was really fastest in each race, tyres and fuel accounted for."""
+    return pace.race_pace(read_raw(spark, root, "laps"))
+
+
+def championship_odds(spark, root) -> DataFrame:
+    """Each driver's chance of the title after every race."""
+    t = Tables(spark, root)
+    return title.championship_odds(t.current, t.calendar)
