@@ -9,7 +9,10 @@ keep every job exact across restarts without unbounded state:
   the batch's seasons), so the stored table is the state of "seen rows".  A
   replayed batch finds its rows stored and adds nothing.
 - **Keyed stores.**  Each trigger's rows are merged into a table with one row
-  per key (:func:`merge_rows`); the seasons it touches get a new version.
+  per key (:func:`merge_rows`); the events it touches get a new version.
+
+Stores are partitioned by season and round, so the work of a trigger depends on the
+events it brings and not on what is stored.
 
 Aggregations keep one state row per key (session and driver, or session),
 in checkpointed state stores; nothing holds a whole session in one task.
@@ -17,10 +20,11 @@ in checkpointed state stores; nothing holds a whole session in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -41,7 +45,7 @@ def file_stream(
 
 
 def stored_stream(spark: SparkSession, store_path: str, name: str) -> DataFrame:
-    """A stream of the files appended to a stored, season-partitioned table."""
+    """A stream of the files appended to a stored table."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(store_path)
 
 
@@ -62,24 +66,54 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         raise
 
 
+#: How stores are partitioned.
+EVENT = ["season", "round"]
+#: Rows of an event that one file of a trigger should hold at most.
+FILE_ROWS = 5_000_000
+
+
+def _events(batch: DataFrame) -> list[tuple]:
+    """The events of a batch and their numbers of rows; a calendar bounds them."""
+    return [tuple(r) for r in batch.groupBy(*EVENT).count().collect()]
+
+
+def _any(terms: Sequence[Column]) -> Column:
+    """Whether one of many conditions holds, as a shallow tree."""
+    if len(terms) < 2:
+        return terms[0] if terms else F.lit(False)
+    half = len(terms) // 2
+    return _any(terms[:half]) | _any(terms[half:])
+
+
+def _of_events(events: Iterable[tuple], *more: str) -> Column:
+    """A partition filter for events, given as (season, round, values of ``more``...)."""
+    rounds = defaultdict(list)
+    for season, round_, *rest in events:
+        rounds[season, *rest[: len(more)]].append(round_)
+    same = lambda names, values: reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(x)) for c, x in zip(names, values, strict=True)])
+    of = lambda found: F.col("round").isin([r for r in found if r is not None]) | (F.col("round").isNull() if None in found else F.lit(False))
+    return _any([same(["season", *more], key) & F.coalesce(of(found), F.lit(False)) for key, found in rounds.items()])
+
+
+def _by_event(rows: DataFrame, events: list[tuple]) -> DataFrame:
+    """Rows dealt out for writing: few files an event, more for a very large one."""
+    files = max((n for *_, n in events), default=0) // FILE_ROWS + 1
+    return rows.repartition(*EVENT, F.pmod(F.xxhash64(*rows.columns), F.lit(files)))
+
+
 # ------------------------------------------------------- dedupe on ingest
 
 
 def append_new_rows(store_path: str, name: str):
-    """foreachBatch sink: append rows not yet stored, partitioned by season."""
+    """foreachBatch sink: append rows not yet stored, partitioned by event."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        events = _events(batch)
         new = batch.distinct()
-        seasons = [r["season"] for r in new.select("season").distinct().collect()]
-        stored = _read_or_none(spark, store_path, SCHEMAS[name])
-        if stored is not None and seasons:
-            known = [s for s in seasons if s is not None]
-            prune = F.col("season").isin(*known) if known else F.lit(False)
-            if None in seasons:
-                prune = prune | F.col("season").isNull()
-            new = new.subtract(stored.where(prune).select(*new.columns))
-        new.write.mode("append").partitionBy("season").parquet(store_path)
+        stored = _read_or_none(batch.sparkSession, store_path, SCHEMAS[name])
+        if stored is not None:
+            new = new.subtract(stored.where(_of_events(events)).select(*new.columns))
+        _by_event(new, events).write.mode("append").partitionBy(*EVENT).parquet(store_path)
 
     return process
 
@@ -95,17 +129,14 @@ def ingest_stream(spark: SparkSession, source: str, name: str, store_path: str,
 
 
 def stored_rows(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The rows of a keyed store: of every season the latest version, or the
+    """The rows of a keyed store: of every event the latest version, or the
     latest one that a batch before ``before`` wrote."""
     found = _read_or_none(spark, path)
     if found is None:
         return None
     older = found if before is None else found.where(F.col("_version") < before)
-    versions = older.groupBy("season").agg(F.max("_version").alias("v")).collect()  # one row a season
-    if not versions:
-        return None
-    latest = [F.col("season").eqNullSafe(F.lit(r["season"])) & (F.col("_version") == r["v"]) for r in versions]
-    return found.where(reduce(lambda a, b: a | b, latest)).drop("_version")
+    versions = older.groupBy(*EVENT).agg(F.max("_version")).collect()  # one row an event
+    return found.where(_of_events(versions, "_version")).drop("_version") if versions else None
 
 
 def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -115,11 +146,11 @@ def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
     """foreachBatch sink that keeps one stored row per key.
 
-    The seasons a batch touches are written anew as its version, from the
+    The events a batch touches are written anew as its version, from the
     version before it, so a replayed batch gives the same table and nothing has
     to be put together from old changes.  Arriving rows replace stored ones of
     the same ``keys``; ``merge`` (arriving, stored or None) may combine them
-    first, and ``finish`` derives further columns from all rows of these seasons.
+    first, and ``finish`` derives further columns from all rows of these events.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -127,20 +158,20 @@ def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
         # The batch is used several times; its stateful plan should run once.
         batch.write.mode("overwrite").parquet(f"{path}-arrived")
         batch = spark.read.schema(batch.schema).parquet(f"{path}-arrived")
-        seasons = [r["season"] for r in batch.select("season").distinct().collect()]
-        if not seasons:
+        events = _events(batch)
+        if not events:
             return
         stored = stored_rows(spark, path, batch_id)
         if stored is not None:
-            stored = stored.where(reduce(lambda a, b: a | b, [F.col("season").eqNullSafe(F.lit(x)) for x in seasons]))
+            stored = stored.where(_of_events(events))
         rows = merge(batch, stored) if merge else batch
         if stored is not None:
             kept = _matching(stored.select(*rows.columns), rows.select(*keys).distinct(), keys, "left_anti")
             rows = kept.unionByName(rows)
         rows = finish(rows) if finish else rows
-        rows.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
+        _by_event(rows, events).withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("season", "_version").parquet(path)
+        ).partitionBy(*EVENT, "_version").parquet(path)
 
     return process
 
@@ -191,7 +222,7 @@ def timing_board_stream(spark: SparkSession, source: str, out_path: str, checkpo
 
     Both are a max and a min, which repeats cannot change, so the raw lap
     stream is aggregated directly.  Each trigger stores rank and gap of the
-    seasons it touched along with them.
+    events it touched along with them.
     """
     laps = file_stream(spark, source, "laps", glob)
     valid = F.col("lap_ms").isNotNull() & ~F.coalesce(F.col("is_deleted"), F.lit(False))
@@ -309,9 +340,9 @@ def laps_with_weather_stream(spark: SparkSession, laps_store: str, weather_store
     """
 
     def join(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        sessions = batch.distinct()
+        sessions, events = batch.distinct(), _of_events(_events(batch))
         laps, samples = (
-            _matching(spark.read.schema(SCHEMAS[name]).parquet(path), sessions, SK, "left_semi")
+            _matching(spark.read.schema(SCHEMAS[name]).parquet(path).where(events), sessions, SK, "left_semi")
             for name, path in (("laps", laps_store), ("weather", weather_store))
         )
         return lap_weather_asof(laps.select(*SCHEMAS["laps"].fieldNames()), samples.select(*SCHEMAS["weather"].fieldNames()))

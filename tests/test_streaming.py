@@ -189,3 +189,22 @@ def test_stores_keep_one_row_per_key(spark, data_dir, scratch):
     keys = ["series", "season", "round", "session", "driver"]
     versions = spark.read.parquet(f"{scratch}/work/current").groupBy(*keys, "_version").count()
     assert versions.where("count > 1").count() == 0
+
+
+def test_a_trigger_writes_only_the_events_it_brings(spark, scratch):
+    from pathlib import Path
+    land = lambda name, rows: frame(spark, "laps", rows).coalesce(1).write.parquet(f"{scratch}/source/laps-{name}.parquet")
+    lap = lambda round_, driver, ms: dict(round=round_, driver=driver, lap_ms=ms)
+    land("a", [lap(1, "A", 90_000), lap(2, "A", 91_000), lap(2, "B", 92_000)])
+    stream_jobs.stream_timing_board(spark, f"{scratch}/source", f"{scratch}/work")
+    land("b", [lap(2, "B", 90_500), lap(3, "B", 93_000)])
+    board = stream_jobs.stream_timing_board(spark, f"{scratch}/source", f"{scratch}/work")
+    versions = {tuple(x.split("=")[1] for x in p.parts[-2:]) for p in Path(f"{scratch}/work/board").glob("season=*/round=*/_version=*")}
+    assert versions == {("1", "0"), ("2", "0"), ("2", "1"), ("3", "1")}
+    ranks = {(r["round"], r.driver): (r.best_lap_sec, r.session_rank) for r in board.collect()}
+    assert ranks == {(1, "A"): (90.0, 1), (2, "A"): (91.0, 2), (2, "B"): (90.5, 1), (3, "B"): (93.0, 1)}
+
+
+def test_an_empty_feed_gives_an_empty_store(spark, scratch):
+    frame(spark, "laps", []).write.parquet(f"{scratch}/source/laps.parquet")
+    assert stream_jobs.stream_ingest_laps(spark, f"{scratch}/source").count() == 0
