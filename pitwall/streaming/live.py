@@ -69,7 +69,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 #: How stores are partitioned.
 EVENT = ["season", "round"]
 #: Rows of an event that one file of a trigger should hold at most.
-FILE_ROWS = 5_000_000
+FILE_ROWS = 1_000_000
 
 
 def _events(batch: DataFrame) -> list[tuple]:
@@ -96,9 +96,12 @@ def _of_events(events: Iterable[tuple], *more: str) -> Column:
 
 
 def _by_event(rows: DataFrame, events: list[tuple]) -> DataFrame:
-    """Rows dealt out for writing: few files an event, more for a very large one."""
+    """Rows dealt out for writing: few files an event, more for a very large one.
+
+    Column ``_file`` numbers them; equal rows meet in one.
+    """
     files = max((n for *_, n in events), default=0) // FILE_ROWS + 1
-    return rows.repartition(*EVENT, F.pmod(F.xxhash64(*rows.columns), F.lit(files)))
+    return rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.lit(files))).repartition(*EVENT, "_file")
 
 
 # ------------------------------------------------------- dedupe on ingest
@@ -109,11 +112,12 @@ def append_new_rows(store_path: str, name: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         events = _events(batch)
-        new = batch.distinct()
+        new = batch
         stored = _read_or_none(batch.sparkSession, store_path, SCHEMAS[name])
         if stored is not None:
             new = new.subtract(stored.where(_of_events(events)).select(*new.columns))
-        _by_event(new, events).write.mode("append").partitionBy(*EVENT).parquet(store_path)
+        # Repeats are removed where rows are written, so they are moved once.
+        _by_event(new, events).distinct().drop("_file").write.mode("append").partitionBy(*EVENT).parquet(store_path)
 
     return process
 
@@ -169,7 +173,7 @@ def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
             kept = _matching(stored.select(*rows.columns), rows.select(*keys).distinct(), keys, "left_anti")
             rows = kept.unionByName(rows)
         rows = finish(rows) if finish else rows
-        _by_event(rows, events).withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
+        _by_event(rows, events).drop("_file").withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*EVENT, "_version").parquet(path)
 
