@@ -27,7 +27,7 @@ from pitwall.llm.textscan import LOWER, SpanHash, mix, slices, word_spans
 
 #: Tokens after which a chunk is closed; bounds a task's memory.
 CHUNK_TOKENS = 3_000_000
-#: Tokens of a chunk that are scored at a time.
+#: Tokens of a chunk that are looked up and scored at a time.
 SCORED_TOKENS = 1 << 18
 #: Classes of the previous word's frequency: none, then powers of two.
 CLASSES = 18
@@ -60,11 +60,12 @@ def coded_corpus(docs: DataFrame) -> DataFrame:
             nonlocal number
             names, sizes, keys = zip(*held[role], strict=True)
             held[role] = []
-            words, tokens = np.unique(np.concatenate(keys), return_inverse=True)
+            words = np.unique(np.concatenate(keys))
+            tokens = np.concatenate([np.searchsorted(words, k).astype(np.uint32) for k in keys])
             ids = pa.concat_arrays(names)
             number += 1
             columns = [pa.array([number]), pa.array([role], pa.int32()), pa.array([len(tokens)]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)]
-            blobs = [np.concatenate(sizes), np.diff(words, prepend=np.uint64(0)), tokens.astype(np.uint32)]
+            blobs = [np.concatenate(sizes), np.diff(words, prepend=np.uint64(0)), tokens]
             return pa.RecordBatch.from_arrays([*columns, *(pa.array([packed(x)]) for x in blobs)], ["chunk", "role", "n_tokens", "doc_ids", "sizes", "words", "tokens"])
 
         for batch in batches:
@@ -94,10 +95,14 @@ def _decoded(words: pa.Scalar, tokens: pa.Scalar, sizes: pa.Scalar) -> tuple[np.
     """Word keys, each token's and its predecessor's place there, and pair keys.
     A document's first word follows the end of another."""
     keys = np.cumsum(unpacked(words, np.uint64), dtype=np.uint64)
-    token, size = unpacked(tokens, np.uint32).astype(np.int64), unpacked(sizes, np.int64)
-    before = np.concatenate(([0], token[:-1]))
+    token, size = unpacked(tokens, np.uint32), unpacked(sizes, np.int64)
+    before = np.roll(token, 1)
     before[np.cumsum(size) - size] = np.searchsorted(keys, _END)
-    return keys, token, before, mix(keys[before] * np.uint64(0xD1342543DE82EF95) + keys[token]), size
+    pairs = np.empty(len(token), np.uint64)
+    for a in range(0, len(token), SCORED_TOKENS):
+        part = slice(a, a + SCORED_TOKENS)
+        pairs[part] = mix(keys[before[part]] * np.uint64(0xD1342543DE82EF95) + keys[token[part]])
+    return keys, token, before, pairs, size
 
 
 def count_table(corpus: DataFrame, ranges: int) -> DataFrame:
@@ -146,14 +151,17 @@ def count_table(corpus: DataFrame, ranges: int) -> DataFrame:
     return asked.groupBy("kind", "part").applyInArrow(answer, "chunk long, kind int, part int, counts binary, deleted binary, distinct long")
 
 
-def _counts(chunk: dict, answers: pa.Table, column: str) -> tuple[np.ndarray, ...]:
-    """For each token of a chunk: how often its predecessor, the pair and the
-    token itself were seen; and the documents' sizes."""
-    keys, token, before, pairs, sizes = _decoded(*(chunk[k] for k in ("words", "tokens", "sizes")))
+def _counts(chunk: dict, answers: pa.Table, column: str) -> Iterator[tuple]:
+    """Runs of a chunk's documents: which these are, where each begins, and for each
+    token how often its predecessor, the pair and the token itself were seen."""
+    _, token, before, pairs, sizes = _decoded(*(chunk[k] for k in ("words", "tokens", "sizes")))
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
     kinds = answers["kind"].to_numpy()
-    seen = [np.concatenate([unpacked(answers[column][int(i)], np.uint64) for i in np.flatnonzero(kinds == kind)]) for kind in (_WORDS, _PAIRS)]
-    return seen[0][before], seen[1][np.unique(pairs, return_inverse=True)[1]], seen[0][token], sizes
+    words, found = (np.concatenate([unpacked(answers[column][int(i)], np.uint64) for i in np.flatnonzero(kinds == kind)]) for kind in (_WORDS, _PAIRS))
+    names, starts = np.unique(pairs), np.concatenate(([0], np.cumsum(sizes)))
+    for a, b in pairwise(np.unique([0, *np.searchsorted(starts, np.arange(SCORED_TOKENS, starts[-1], SCORED_TOKENS)), len(sizes)])):
+        part = slice(starts[a], starts[b])
+        yield slice(a, b), starts[a:b] - starts[a], words[before[part]], found[np.searchsorted(names, pairs[part])], words[token[part]]
 
 
 def frequency_class(counts: np.ndarray) -> np.ndarray:
@@ -205,12 +213,14 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     answers = counts.where("chunk is not null")
 
     def tune(left: pa.Table, right: pa.Table) -> pa.Table:
-        context, pair, word, _ = _counts({k: left[k][0] for k in left.column_names}, right, "deleted")
-        parts = _estimates(context, pair, word, less, distinct)
-        # Half powers of two; -1 stands for an estimate of zero.
-        steps = [np.where(p > 0, np.round(2 * np.log2(np.maximum(p, 1e-300) / parts[2])) + 100, -1) for p in parts[:2]]
-        found, n = np.unique(np.stack((frequency_class(context), *steps)).astype(np.int32), axis=1, return_counts=True)
-        return pa.Table.from_arrays([*map(pa.array, found), pa.array(n)], ["class", "pair", "word", "n"])
+        tables = []
+        for _, _, context, pair, word in _counts({k: left[k][0] for k in left.column_names}, right, "deleted"):
+            parts = _estimates(context, pair, word, less, distinct)
+            # Half powers of two; -1 stands for an estimate of zero.
+            steps = [np.where(p > 0, np.round(2 * np.log2(np.maximum(p, 1e-300) / parts[2])) + 100, -1) for p in parts[:2]]
+            found, n = np.unique(np.stack((frequency_class(context), *steps)).astype(np.int32), axis=1, return_counts=True)
+            tables.append(pa.Table.from_arrays([*map(pa.array, found), pa.array(n)], ["class", "pair", "word", "n"]))
+        return pa.concat_tables(tables)
 
     def paired(tuning: bool):
         left = corpus.where(F.col("role") == TUNING) if tuning else corpus
@@ -223,16 +233,13 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         chunk = {k: left[k][0] for k in left.column_names}
-        context, pair, word, sizes = _counts(chunk, right, "counts")
-        del right
-        starts = np.concatenate(([0], np.cumsum(sizes)))
+        sizes = unpacked(chunk["sizes"], np.int64)
         known, base, mixed = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes))
-        for a, b in pairwise(np.unique([0, *np.searchsorted(starts, np.arange(SCORED_TOKENS, starts[-1], SCORED_TOKENS)), len(sizes)])):
-            part, first = slice(starts[a], starts[b]), starts[a:b] - starts[a]
-            estimates = _estimates(context[part], pair[part], word[part], total, distinct)
-            mixed[a:b] = np.add.reduceat(np.log10((weights[frequency_class(context[part])].T * estimates).sum(axis=0)), first)
-            base[a:b] = np.add.reduceat(np.log10((word[part] + 1.0) / (total + distinct + 1)), first)
-            known[a:b] = np.add.reduceat((word[part] > 0).astype(np.int64), first)
+        for these, first, context, pair, word in _counts(chunk, right, "counts"):
+            estimates = _estimates(context, pair, word, total, distinct)
+            mixed[these] = np.add.reduceat(np.log10((weights[frequency_class(context)].T * estimates).sum(axis=0)), first)
+            base[these] = np.add.reduceat(np.log10((word + 1.0) / (total + distinct + 1)), first)
+            known[these] = np.add.reduceat((word > 0).astype(np.int64), first)
         ids = chunk["doc_ids"].values
         columns = [
             pa.array(np.full(len(ids), chunk["role"].as_py() == HELD_OUT)), pa.array(sizes), pa.array(known),

@@ -346,6 +346,19 @@ def test_language_model_beats_its_base_on_held_out_texts(spark, empty):
     assert language_model.score_texts(empty, F.lit(language_model.COUNTED)).count() == 0
 
 
+def test_a_chunk_is_read_in_little_memory():
+    import tracemalloc
+    n = 2_000_000
+    words, tokens = np.append(np.arange(1, 1000, dtype=np.uint64), language_model._END), np.arange(n, dtype=np.uint32) % 1000
+    columns = [pa.scalar(language_model.packed(x)) for x in (np.diff(words, prepend=np.uint64(0)), tokens, np.full(n // 1000, 1000))]
+    tracemalloc.start()
+    keys, token, before, pairs, _ = language_model._decoded(*columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (keys == words).all() and (token == tokens).all() and (before[1:] == tokens[:-1]).all() and len(np.unique(pairs)) == 1000
+    assert peak < 26 * n
+
+
 def test_passages_of_51_words_are_cut_from_a_corpus(spark, scratch):
     import corpus_pipeline
 
