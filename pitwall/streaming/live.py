@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 #: How stores are partitioned.
 EVENT = ["season", "round"]
-#: Rows of an event that one file of a trigger should hold at most.
-FILE_ROWS = 1_000_000
+#: Rows that one task stores at most, about: it holds them to find repeats and to sort them by event.
+TASK_ROWS = 200_000
 
 
 def _events(batch: DataFrame) -> list[tuple]:
@@ -96,12 +97,21 @@ def _of_events(events: Iterable[tuple], *more: str) -> Column:
 
 
 def _by_event(rows: DataFrame, events: list[tuple]) -> DataFrame:
-    """Rows dealt out for writing: few files an event, more for a very large one.
+    """Rows dealt out for storing, in equal shares: a few small events or a part of a large one.
 
-    Column ``_file`` numbers them; equal rows meet in one.
+    Each event gets as many places in a row as it has rows, and each row one of them by
+    its hash, so equal rows meet.  Column ``_share`` numbers the runs of places.
     """
-    files = max((n for *_, n in events), default=0) // FILE_ROWS + 1
-    return rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.lit(files))).repartition(*EVENT, "_file")
+    events = events or [(None, None, 1)]
+    total = sum(n for *_, n in events)
+    shares = max(total // TASK_ROWS + 1, min(len(events), rows.sparkSession.sparkContext.defaultParallelism))
+    event = lambda values: F.struct(*[x.cast("int").alias(c) for x, c in zip(values, EVENT, strict=True)])
+    span = lambda first, n: F.struct(F.lit(first).cast("long").alias("first"), F.lit(n).cast("long").alias("rows"))
+    firsts = accumulate((n for *_, n in events), initial=0)
+    spans = [x for (*e, n), first in zip(events, firsts, strict=False) for x in (event(map(F.lit, e)), span(first, n))]
+    own = F.create_map(*spans)[event(map(F.col, EVENT))]
+    place = own["first"] + F.pmod(F.xxhash64(*rows.columns), own["rows"])
+    return rows.withColumn("_share", F.floor(place / (total // shares + 1)).cast("int")).repartitionById(shares, "_share")
 
 
 # ------------------------------------------------------- dedupe on ingest
@@ -117,7 +127,7 @@ def append_new_rows(store_path: str, name: str):
         if stored is not None:
             new = new.subtract(stored.where(_of_events(events)).select(*new.columns))
         # Repeats are removed where rows are written, so they are moved once.
-        _by_event(new, events).distinct().drop("_file").write.mode("append").partitionBy(*EVENT).parquet(store_path)
+        _by_event(new, events).distinct().drop("_share").write.mode("append").partitionBy(*EVENT).parquet(store_path)
 
     return process
 
@@ -173,7 +183,7 @@ def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
             kept = _matching(stored.select(*rows.columns), rows.select(*keys).distinct(), keys, "left_anti")
             rows = kept.unionByName(rows)
         rows = finish(rows) if finish else rows
-        _by_event(rows, events).drop("_file").withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
+        _by_event(rows, events).drop("_share").withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*EVENT, "_version").parquet(path)
 

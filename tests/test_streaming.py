@@ -8,6 +8,7 @@ from compare import _norm
 from pitwall.plans import jobs
 from pitwall.sources.tables import SCHEMAS, read_raw
 from pitwall.streaming import jobs as stream_jobs
+from pitwall.streaming import live
 
 
 def _rows(df):
@@ -208,3 +209,20 @@ def test_a_trigger_writes_only_the_events_it_brings(spark, scratch):
 def test_an_empty_feed_gives_an_empty_store(spark, scratch):
     frame(spark, "laps", []).write.parquet(f"{scratch}/source/laps.parquet")
     assert stream_jobs.stream_ingest_laps(spark, f"{scratch}/source").count() == 0
+
+
+def _stored_files(folder):
+    """Numbers of rows of a store's files."""
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+    return [pq.read_metadata(p).num_rows for p in Path(folder).rglob("*.parquet")]
+
+
+def test_one_task_stores_a_part_of_a_large_event(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "TASK_ROWS", 100)
+    laps = [dict(round=1, driver="A", lap_number=i) for i in range(2000)] + [dict(round=r, driver="A", lap_number=1) for r in range(2, 20)]
+    _arrive(spark, scratch, "laps", 1, [*laps, *laps[:50]])
+    assert stream_jobs.stream_ingest_laps(spark, scratch, f"{scratch}/work").count() == len(laps)
+    files = _stored_files(f"{scratch}/work/laps")
+    assert max(files) < 200 and len(files) < 60
