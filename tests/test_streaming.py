@@ -226,3 +226,11 @@ def test_one_task_stores_a_part_of_a_large_event(spark, scratch, monkeypatch):
     assert stream_jobs.stream_ingest_laps(spark, scratch, f"{scratch}/work").count() == len(laps)
     files = _stored_files(f"{scratch}/work/laps")
     assert max(files) < 200 and len(files) < 60
+
+
+def test_counts_are_right_when_laps_are_stored_in_many_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "TASK_ROWS", 100)
+    _arrive(spark, scratch, "laps", 1, [dict(driver="A", lap_number=i % 1000, time_ms=i % 1000 * 600) for i in range(1500)])
+    counts = stream_jobs.stream_windowed_lap_counts(spark, scratch, f"{scratch}/work")
+    assert [r.laps for r in counts.collect()] == [500, 500]
+    assert max(_stored_files(f"{scratch}/work/laps")) < 200
