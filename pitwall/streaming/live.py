@@ -183,7 +183,8 @@ def merge_rows(path: str, keys: Sequence[str], merge=None, finish=None):
             kept = _matching(stored.select(*rows.columns), rows.select(*keys).distinct(), keys, "left_anti")
             rows = kept.unionByName(rows)
         rows = finish(rows) if finish else rows
-        _by_event(rows, events).drop("_share").withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
+        # Few files an event, and more for a large one.
+        rows.hint("rebalance", *map(F.col, EVENT)).withColumn("_version", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*EVENT, "_version").parquet(path)
 
