@@ -26,8 +26,11 @@ from pitwall.llm.components import stored, whole_texts
 from pitwall.llm.textscan import LOWER, SpanHash, mix, slices, word_spans
 
 #: Tokens after which a chunk is closed; bounds a task's memory.
-CHUNK_TOKENS = 3_000_000
-#: Tokens of a chunk that are looked up and scored at a time.
+CHUNK_TOKENS = 1 << 20
+#: Tokens whose words, or word pairs, one task adds up.  More than a chunk's, as every
+#: chunk has a list for every range.
+RANGE_TOKENS = 1 << 21
+#: Tokens of a chunk that are looked up and scored at a time, and keys of a range that are added up.
 SCORED_TOKENS = 1 << 18
 #: Classes of the previous word's frequency: none, then powers of two.
 CLASSES = 18
@@ -131,19 +134,33 @@ def count_table(corpus: DataFrame, ranges: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table["keys"]]
-        counts = np.concatenate([unpacked(x, np.uint32) for x in table["counts"]]).astype(np.float64)
-        roles = table["role"].to_numpy()
-        role = np.repeat(roles, [len(x) for x in lists])
-        names, which = np.unique(np.concatenate(lists), return_inverse=True)
-        whole = np.bincount(which, counts * (role != HELD_OUT), len(names)).astype(np.uint64)
-        less = np.bincount(which, counts * (role == COUNTED), len(names)).astype(np.uint64)
-        places = np.split(which, np.cumsum([len(x) for x in lists])[:-1])
+        counts = [unpacked(x, np.uint32) for x in table["counts"]]
+        roles, distinct = table["role"].to_numpy(), 0
+        whole = [np.empty(len(x), np.uint64) for x in lists]
+        less = [np.empty(len(x) if r == TUNING else 0, np.uint64) for x, r in zip(lists, roles, strict=True)]
+        # Keys are hashes, so equal steps through the range have about as many each.
+        low, high = int(min(x[0] for x in lists)), int(max(x[-1] for x in lists))
+        steps = sum(map(len, lists)) // SCORED_TOKENS + 1
+        edges = (low + np.arange(1, steps).astype(object) * (high - low) // steps).astype(np.uint64)
+        cuts = np.array([[0, *np.searchsorted(x, edges), len(x)] for x in lists])
+        for begin, end in pairwise(cuts.T):
+            these = [slice(a, b) for a, b in zip(begin, end, strict=True)]
+            names, which = np.unique(np.concatenate([x[s] for x, s in zip(lists, these, strict=True)]), return_inverse=True)
+            seen = np.concatenate([x[s] for x, s in zip(counts, these, strict=True)]).astype(np.float64)
+            role = np.repeat(roles, end - begin)
+            all_seen = np.bincount(which, seen * (role != HELD_OUT), len(names)).astype(np.uint64)
+            counted = np.bincount(which, seen * (role == COUNTED), len(names)).astype(np.uint64)
+            distinct += int((all_seen > 0).sum())
+            for i, places in enumerate(np.split(which, np.cumsum(end - begin)[:-1])):
+                whole[i][these[i]] = all_seen[places]
+                if roles[i] == TUNING:
+                    less[i][these[i]] = counted[places]
         kind, part, n = table["kind"][0].as_py(), table["part"][0].as_py(), len(lists) + 1
         columns = [
             pa.array([*table["chunk"].to_pylist(), None], pa.int64()), pa.array([kind] * n, pa.int32()), pa.array([part] * n, pa.int32()),
-            pa.array([*(packed(whole[p]) for p in places), None], pa.binary()),
-            pa.array([*(packed(less[p]) if r == TUNING else None for p, r in zip(places, roles, strict=True)), None], pa.binary()),
-            pa.array([*[None] * len(lists), int((whole > 0).sum())], pa.int64()),
+            pa.array([*map(packed, whole), None], pa.binary()),
+            pa.array([*(packed(x) if r == TUNING else None for x, r in zip(less, roles, strict=True)), None], pa.binary()),
+            pa.array([*[None] * len(lists), distinct], pa.int64()),
         ]
         return pa.Table.from_arrays(columns, ["chunk", "kind", "part", "counts", "deleted", "distinct"])
 
@@ -155,9 +172,8 @@ def _counts(chunk: dict, answers: pa.Table, column: str) -> Iterator[tuple]:
     """Runs of a chunk's documents: which these are, where each begins, and for each
     token how often its predecessor, the pair and the token itself were seen."""
     _, token, before, pairs, sizes = _decoded(*(chunk[k] for k in ("words", "tokens", "sizes")))
-    answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
-    kinds = answers["kind"].to_numpy()
-    words, found = (np.concatenate([unpacked(answers[column][int(i)], np.uint64) for i in np.flatnonzero(kinds == kind)]) for kind in (_WORDS, _PAIRS))
+    kinds, order = answers["kind"].to_numpy(), np.argsort(answers["part"].to_numpy())
+    words, found = (np.concatenate([unpacked(answers[column][int(i)], np.uint64) for i in order[kinds[order] == kind]]) for kind in (_WORDS, _PAIRS))
     names, starts = np.unique(pairs), np.concatenate(([0], np.cumsum(sizes)))
     for a, b in pairwise(np.unique([0, *np.searchsorted(starts, np.arange(SCORED_TOKENS, starts[-1], SCORED_TOKENS)), len(sizes)])):
         part = slice(starts[a], starts[b])
@@ -208,7 +224,7 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     sizes = corpus.agg(F.sum("n_tokens"), F.sum(F.when(F.col("role") != HELD_OUT, F.col("n_tokens"))), F.sum(F.when(F.col("role") == COUNTED, F.col("n_tokens"))))
     tokens, total, less = (x or 0 for x in sizes.first())
     # By tokens, not by chunks: these are many and small where the input has many small files.
-    counts = stored(count_table(corpus, max(8, tokens // CHUNK_TOKENS)), "ngram-counts")
+    counts = stored(count_table(corpus, max(8, tokens // RANGE_TOKENS)), "ngram-counts")
     distinct = counts.where(f"chunk is null and kind = {_WORDS}").agg(F.sum("distinct")).first()[0] or 0
     answers = counts.where("chunk is not null")
 

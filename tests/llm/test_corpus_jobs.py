@@ -359,6 +359,24 @@ def test_a_chunk_is_read_in_little_memory():
     assert peak < 26 * n
 
 
+def test_scores_do_not_depend_on_how_much_a_task_holds(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> concat('w', pmod(xxhash64(id, i), 50 + 5 * i)))) as text")
+    role = F.when(F.col("doc_id") % 7 == 2, language_model.HELD_OUT).when(F.col("doc_id") % 7 == 3, language_model.TUNING).otherwise(language_model.COUNTED)
+    scores = lambda: {r.doc_id: (r.n_known, r.train_tokens, round(r.base_score, 9), round(r.score, 9)) for r in language_model.score_texts(docs, role).collect()}
+    whole = scores()
+    for name, few in (("CHUNK_TOKENS", 500), ("RANGE_TOKENS", 1000), ("SCORED_TOKENS", 64)):
+        monkeypatch.setattr(language_model, name, few)
+    assert len(whole) == 300
+    assert scores() == whole
+
+
+def test_long_runs_of_text_are_kept_in_small_chunks(spark):
+    docs = spark.range(0, 1600, 1, 1).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 1000) as text", f"{language_model.COUNTED} as role")
+    sizes = [r.n_tokens for r in language_model.coded_corpus(docs).select("n_tokens").collect()]
+    assert sum(sizes) == 1600 * 1001
+    assert max(sizes) < 1_200_000
+
+
 def test_passages_of_51_words_are_cut_from_a_corpus(spark, scratch):
     import corpus_pipeline
 
