@@ -165,7 +165,8 @@ def count_table(corpus: DataFrame, ranges: int) -> DataFrame:
         return pa.Table.from_arrays(columns, ["chunk", "kind", "part", "counts", "deleted", "distinct"])
 
     asked = corpus.select("chunk", "role", "words", "tokens", "sizes").mapInArrow(ask, "kind int, part int, chunk long, role int, keys binary, counts binary")
-    return asked.groupBy("kind", "part").applyInArrow(answer, "chunk long, kind int, part int, counts binary, deleted binary, distinct long")
+    # One range a task: hashed, several large ones would meet.
+    return asked.repartitionById(ranges, "part").groupBy("kind", "part").applyInArrow(answer, "chunk long, kind int, part int, counts binary, deleted binary, distinct long")
 
 
 def _counts(chunk: dict, answers: pa.Table, column: str) -> Iterator[tuple]:
@@ -241,6 +242,8 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     def paired(tuning: bool):
         left = corpus.where(F.col("role") == TUNING) if tuning else corpus
         right = answers.where("deleted is not null").select("chunk", "kind", "part", "deleted") if tuning else answers.select("chunk", "kind", "part", "counts")
+        # More places than chunks, so that few of these large rows meet in a task.
+        left, right = (x.repartition(2 * (tokens // CHUNK_TOKENS) + 8, "chunk") for x in (left, right))
         return left.groupBy("chunk").cogroup(right.groupBy("chunk"))
 
     events = paired(True).applyInArrow(tune, "class int, pair int, word int, n long").groupBy("class", "pair", "word").agg(F.sum("n"))
